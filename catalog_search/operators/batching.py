@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_search.sources.tables import ITEM_FIELDS, materialize
+from catalog_search.workers import ensure_importable
 
 ORDER = ["namespace", "table_name", "table_id"]
 
@@ -63,6 +64,7 @@ def _assign(min_items: int, plan: dict):
 def assign_batches(items: DataFrame, min_items: int = 200) -> DataFrame:
     """``table_id, batch_no`` for every table with at least one item."""
     spark = items.sparkSession
+    ensure_importable(spark)
     per_table = items.groupBy(*ORDER).agg(F.count("*").alias("n_items"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = materialize(per_table.repartitionByRange(max(1, parts), *ORDER).sortWithinPartitions(*ORDER)

@@ -24,7 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int"
+from catalog_search.workers import ensure_importable
+
+OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int, tag int"
 
 
 def _exact(metric: str, qv: np.ndarray, pts: np.ndarray, pnorm: np.ndarray) -> np.ndarray:
@@ -41,20 +43,22 @@ def make_kernel(metric: str, exclude_self: bool):
     def kernel(qdf: pd.DataFrame, vdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(vdf) == 0:
             return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "text_id": pd.Series([], dtype="int64"),
-                                 "distance": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32")})
+                                 "distance": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32"),
+                                 "tag": pd.Series([], dtype="int32")})
         qdf = qdf.sort_values("qid", kind="stable")
         qids_all = qdf["qid"].to_numpy(np.int64)
         Q = np.stack(qdf["embedding"].to_numpy()).astype(np.float64)
         P = np.stack(vdf["embedding"].to_numpy()).astype(np.float64)
         tid = vdf["text_id"].to_numpy(np.int64)
         ks_all = qdf["k"].to_numpy(np.int64)
+        tags_all = qdf["tag"].to_numpy(np.int32) if "tag" in qdf.columns else np.zeros(len(qdf), np.int32)
         pn2 = np.einsum("ij,ij->i", P, P)
         pnorm = np.sqrt(pn2)
         # Queries may carry several vectors (one per stored row of an item);
         # their score against a point is the best over those vectors.
         uq, start = np.unique(qids_all, return_index=True)
         n_extra = len(tid) - len(np.unique(tid))
-        out_q, out_t, out_d, out_r = [], [], [], []
+        out_q, out_t, out_d, out_r, out_g = [], [], [], [], []
         chunk = max(1, int(4_000_000 // max(1, len(tid))))
         for c0 in range(0, len(uq), chunk):
             c_ids = uq[c0:c0 + chunk]
@@ -104,10 +108,12 @@ def make_kernel(metric: str, exclude_self: bool):
                 out_t.append(ctid[keep])
                 out_d.append(exact[keep])
                 out_r.append(np.arange(1, len(keep) + 1, dtype=np.int32))
+                out_g.append(np.full(len(keep), tags_all[row_lo], dtype=np.int32))
         if not out_q:
             return kernel(qdf.iloc[0:0], vdf.iloc[0:0])
         return pd.DataFrame({"qid": np.concatenate(out_q), "text_id": np.concatenate(out_t),
-                             "distance": np.concatenate(out_d), "rank": np.concatenate(out_r)})
+                             "distance": np.concatenate(out_d), "rank": np.concatenate(out_r),
+                             "tag": np.concatenate(out_g)})
 
     return kernel
 
@@ -122,9 +128,25 @@ def block_counts(n_queries: int, n_points: int, query_block: int, point_block: i
     return nq, nv
 
 
+def merge_partial(partial: DataFrame, ks: DataFrame, max_k: int) -> DataFrame:
+    """Merge per-block top-k lists into one per query: each text once, at its smallest distance.
+
+    One shuffle on ``qid``; both windows then run within that partitioning.
+    """
+    by_qid = partial.drop("rank", "tag").repartition("qid")
+    once = (by_qid.withColumn("_r", F.row_number().over(Window.partitionBy("qid", "text_id").orderBy("distance")))
+            .filter(F.col("_r") == 1).drop("_r"))
+    w = Window.partitionBy("qid").orderBy("distance", "text_id")
+    return (once.withColumn("rank", F.row_number().over(w))
+            .filter(F.col("rank") <= F.lit(max_k))
+            .join(ks, "qid").filter(F.col("rank") <= F.col("k")).drop("k")
+            .select("qid", "text_id", "distance", F.col("rank").cast("int")))
+
+
 def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], metric: str = "l2",
                  exclude_self: bool = False, max_k: int = 1000, query_block: int = 2048,
-                 point_block: int = 65536, n_queries: int | None = None, n_points: int | None = None) -> DataFrame:
+                 point_block: int = 65536, n_queries: int | None = None, n_points: int | None = None,
+                 merge: str | bool = "auto") -> DataFrame:
     """Top ``k`` points per query within matching ``group_cols``.
 
     ``queries``: group_cols + ``qid bigint, k int, embedding``; a qid may have
@@ -132,18 +154,24 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     ``text_id bigint, embedding``; a text_id may have several rows (scored by
     its best row).  Returns ``qid, text_id, distance, rank`` with rank 1..k by
     (distance, text_id).  ``k`` above ``max_k`` is an error, so no result is
-    cut silently.
+    cut silently.  An optional int column ``tag`` on the queries is carried
+    to the partial lists; ``merge=False`` returns those per-group lists
+    (``qid, text_id, distance, rank, tag``) unmerged.
     """
     spark = queries.sparkSession
+    ensure_importable(spark)
     if n_queries is None:
         n_queries = queries.count()
     if n_points is None:
         n_points = points.count()
     if n_queries == 0 or n_points == 0:
-        return spark.createDataFrame([], OUT_SCHEMA)
+        empty = spark.createDataFrame([], OUT_SCHEMA)
+        return empty if merge is False else empty.drop("tag")
     too_big = queries.filter(F.col("k") > F.lit(max_k)).limit(1).count()
     if too_big:
         raise ValueError(f"a query asks for more than max_k={max_k} results")
+    # Fresh column identities, so a frame can be searched against itself.
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     min_tasks = spark.sparkContext.defaultParallelism
     nq, nv = block_counts(n_queries, n_points, query_block, point_block, min_tasks)
     q = (queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int"))
@@ -152,16 +180,15 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))))
     keys = list(group_cols) + ["qb", "vb"]
     kernel = make_kernel(metric, exclude_self)
-    partial = (q.select(*keys, "qid", "k", "embedding").groupBy(*keys)
+    qcols = ["qid", "k", "embedding"] + (["tag"] if "tag" in queries.columns else [])
+    partial = (q.select(*keys, *qcols).groupBy(*keys)
                .cogroup(p.select(*keys, "text_id", "embedding").groupBy(*keys))
                .applyInPandas(kernel, OUT_SCHEMA))
-    if nv == 1:
+    if merge is False:
         return partial
-    # Each text lives in one point block, so merging the partial lists is a
-    # per-query top k over nv * k rows.
-    w = Window.partitionBy("qid").orderBy("distance", "text_id")
+    if nv == 1 and merge == "auto":
+        return partial.drop("tag")
+    # A query's partial lists (one per point block, or per group when a
+    # query belongs to several groups) are merged to one top k.
     ks = queries.select("qid", "k").dropDuplicates(["qid"])
-    return (partial.drop("rank").withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.lit(max_k))
-            .join(ks, "qid").filter(F.col("rank") <= F.col("k")).drop("k")
-            .select("qid", "text_id", "distance", F.col("rank").cast("int")))
+    return merge_partial(partial, ks, max_k)
