@@ -30,11 +30,12 @@ OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int, tag int"
 
 
 def _exact(metric: str, qv: np.ndarray, pts: np.ndarray, pnorm: np.ndarray) -> np.ndarray:
+    """Exact distances of one query to some points, row by row (equal rows give equal results)."""
     if metric == "l2":
         diff = pts - qv
-        return np.sqrt(np.einsum("ij,ij->i", diff, diff))
-    qn = math.sqrt(float(np.dot(qv, qv)))
-    return 1.0 - (pts @ qv) / (pnorm * qn)
+        return np.sqrt((diff * diff).sum(axis=1))
+    qn = math.sqrt(float((qv * qv).sum()))
+    return 1.0 - (pts * qv).sum(axis=1) / (pnorm * qn)
 
 
 def make_kernel(metric: str, exclude_self: bool):
@@ -52,7 +53,7 @@ def make_kernel(metric: str, exclude_self: bool):
         tid = vdf["text_id"].to_numpy(np.int64)
         ks_all = qdf["k"].to_numpy(np.int64)
         tags_all = qdf["tag"].to_numpy(np.int32) if "tag" in qdf.columns else np.zeros(len(qdf), np.int32)
-        pn2 = np.einsum("ij,ij->i", P, P)
+        pn2 = (P * P).sum(axis=1)
         pnorm = np.sqrt(pn2)
         # Queries may carry several vectors (one per stored row of an item);
         # their score against a point is the best over those vectors.
