@@ -13,7 +13,7 @@ WITH listed AS (
          min(row_no) FILTER (WHERE col_name = '# Detailed Table Information') AS det
   FROM r GROUP BY table_id
 ), c AS (
-  SELECT r.table_id, arg_min(r.data_type, r.row_no) AS comment
+  SELECT r.table_id, arg_min_null(r.data_type, r.row_no) AS comment
   FROM r JOIN b USING (table_id)
   WHERE r.col_name = 'Comment' AND r.row_no > b.det
   GROUP BY r.table_id
@@ -47,7 +47,7 @@ WITH listed AS (
 )
 , stored AS (
   SELECT catalog, namespace, table_name, obj_type, column_name,
-         max(text_id) AS text_id, arg_max(description, text_id) AS description, arg_max(data_type, text_id) AS data_type
+         max(text_id) AS text_id, arg_max_null(description, text_id) AS description, arg_max_null(data_type, text_id) AS data_type
   FROM item_texts
   WHERE catalog = 'bank' AND obj_type IN ('table', 'column') AND source_ref IN ('describe', 'describe_extended')
   GROUP BY catalog, namespace, table_name, obj_type, column_name

@@ -10,7 +10,7 @@ WITH listed AS (
 ), b AS (
   SELECT table_id,
          min(row_no) FILTER (WHERE col_name IN ('# Metadata Columns', '# Detailed Table Information')) AS stop,
-         arg_max(CASE WHEN data_type <> '' THEN data_type ELSE comment END, row_no)
+         arg_max_null(CASE WHEN data_type <> '' THEN data_type ELSE comment END, row_no)
            FILTER (WHERE contains(col_name, 'Comment')) AS cmt
   FROM r GROUP BY table_id
 ), scope AS (
