@@ -111,7 +111,8 @@ def dedupe(texts: DataFrame, vectors: DataFrame, target: Store | None = None) ->
                          (F.col("n_copies") - 1).cast("bigint").alias("n_removed"))
     if target is not None:
         ids = kept.select("text_id")
-        write_store(texts.join(ids, "text_id", "left_semi"), vectors.join(ids, "text_id", "left_semi"), target)
+        removed = texts.select("text_id").join(ids, "text_id", "left_anti")
+        write_store(texts.join(ids, "text_id", "left_semi"), vectors.join(removed, "text_id", "left_anti"), target)
     return kept
 
 

@@ -74,7 +74,8 @@ def dedupe_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     texts, vectors = _store(spark, data_dir)
     kept = materialize(so.dedupe(texts, vectors))
     ids = kept.select("text_id")
-    write_store(texts.join(ids, "text_id", "left_semi"), vectors.join(ids, "text_id", "left_semi"),
+    removed = texts.select("text_id").join(ids, "text_id", "left_anti")
+    write_store(texts.join(ids, "text_id", "left_semi"), vectors.join(removed, "text_id", "left_anti"),
                 _target(spark, out_dir, "dedupe"))
     return kept
 
