@@ -26,26 +26,36 @@ from pyspark.sql import functions as F
 
 from catalog_search.workers import ensure_importable
 
-OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int, tag int"
+OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int, tag int, k int"
 
 
-def _exact(metric: str, qv: np.ndarray, pts: np.ndarray, pnorm: np.ndarray) -> np.ndarray:
-    """Exact distances of one query to some points, row by row (equal rows give equal results)."""
+def _pair_distances(metric: str, Q: np.ndarray, P: np.ndarray, qrows: np.ndarray, pcols: np.ndarray,
+                    qnorm: np.ndarray, pnorm: np.ndarray) -> np.ndarray:
+    """Exact distances for (query row, point) pairs, each pair on its own (equal rows, equal results)."""
     if metric == "l2":
-        diff = pts - qv
+        diff = P[pcols] - Q[qrows]
         return np.sqrt((diff * diff).sum(axis=1))
-    qn = math.sqrt(float((qv * qv).sum()))
-    return 1.0 - (pts * qv).sum(axis=1) / (pnorm * qn)
+    return 1.0 - (P[pcols] * Q[qrows]).sum(axis=1) / (pnorm[pcols] * qnorm[qrows])
 
 
-def make_kernel(metric: str, exclude_self: bool):
-    """Build the cogroup function for ``metric`` ('l2' or 'cosine')."""
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "text_id": pd.Series([], dtype="int64"),
+                         "distance": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32"),
+                         "tag": pd.Series([], dtype="int32"), "k": pd.Series([], dtype="int32")})
+
+
+def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000):
+    """Build the cogroup function for ``metric`` ('l2' or 'cosine').
+
+    Per chunk of queries: one matrix product gives preselection scores; one
+    partition finds each query's k-th best score; every point within a
+    tolerance of it is re-scored exactly; pairs are ranked by (distance,
+    text_id), each text kept once at its best distance.
+    """
 
     def kernel(qdf: pd.DataFrame, vdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(vdf) == 0:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "text_id": pd.Series([], dtype="int64"),
-                                 "distance": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32"),
-                                 "tag": pd.Series([], dtype="int32")})
+            return _empty()
         qdf = qdf.sort_values("qid", kind="stable")
         qids_all = qdf["qid"].to_numpy(np.int64)
         Q = np.stack(qdf["embedding"].to_numpy()).astype(np.float64)
@@ -55,66 +65,101 @@ def make_kernel(metric: str, exclude_self: bool):
         tags_all = qdf["tag"].to_numpy(np.int32) if "tag" in qdf.columns else np.zeros(len(qdf), np.int32)
         pn2 = (P * P).sum(axis=1)
         pnorm = np.sqrt(pn2)
-        # Queries may carry several vectors (one per stored row of an item);
-        # their score against a point is the best over those vectors.
+        qn2_all = (Q * Q).sum(axis=1)
+        qnorm_all = np.sqrt(qn2_all)
+        finite_pn2 = pn2[np.isfinite(pn2)]
+        pn2_max = float(finite_pn2.max()) if len(finite_pn2) else 0.0
+        points_finite = len(finite_pn2) == len(pn2) and (metric == "l2" or bool((pnorm > 0).all()))
+        # A query key may carry several vectors (one per stored row of an
+        # item); its score against a point is the best over them.
         uq, start = np.unique(qids_all, return_index=True)
+        multi = len(uq) != len(qids_all)
+        has_dup_points = len(np.unique(tid)) != len(tid)
         n_extra = len(tid) - len(np.unique(tid))
-        out_q, out_t, out_d, out_r, out_g = [], [], [], [], []
-        chunk = max(1, int(4_000_000 // max(1, len(tid))))
+        V = len(tid)
+        out = []
+        chunk = max(1, int(chunk_cells // max(1, V)))
         for c0 in range(0, len(uq), chunk):
             c_ids = uq[c0:c0 + chunk]
-            r0 = start[c0]
-            r1 = start[c0 + chunk] if c0 + chunk < len(uq) else len(qids_all)
-            Qc = Q[r0:r1]
-            dots = Qc @ P.T
+            r0 = int(start[c0])
+            r1 = int(start[c0 + chunk]) if c0 + chunk < len(uq) else len(qids_all)
+            score = Q[r0:r1] @ P.T
             if metric == "l2":
-                qn2 = np.einsum("ij,ij->i", Qc, Qc)
-                score = qn2[:, None] + pn2[None, :] - 2.0 * dots
-                scale = (qn2[:, None] + pn2.max()) + 1.0
+                score *= -2.0
+                score += pn2[None, :]
+                score += qn2_all[r0:r1, None]
+                tol = 1e-9 * (qn2_all[r0:r1] + pn2_max + 1.0)
+            else:
+                score /= pnorm[None, :]
+                score /= qnorm_all[r0:r1, None]
+                np.subtract(1.0, score, out=score)
+                tol = np.full(r1 - r0, 1e-9)
+            clean = points_finite and bool(np.isfinite(qn2_all[r0:r1]).all())
+            if metric == "cosine":
+                clean = clean and bool((qnorm_all[r0:r1] > 0).all())
+            if not clean:
+                score[~np.isfinite(score)] = np.inf
+            if multi:
+                bounds = start[c0:c0 + len(c_ids)] - r0
+                best = np.minimum.reduceat(score, bounds, axis=0)
+                tol = np.maximum.reduceat(tol, bounds)
+                first_row = start[c0:c0 + len(c_ids)]
             else:
-                qn = np.sqrt(np.einsum("ij,ij->i", Qc, Qc))
-                score = 1.0 - dots / (qn[:, None] * pnorm[None, :])
-                scale = np.ones((len(Qc), 1))
-            tol = 1e-9 * scale
-            score = np.where(np.isnan(score), np.inf, score)
-            # Best score per query key over its rows.
-            owners = qids_all[r0:r1]
-            bounds = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            best = np.minimum.reduceat(score, bounds, axis=0)
-            tol_b = np.maximum.reduceat(tol, bounds, axis=0)
-            for j, qid in enumerate(c_ids):
-                row_lo = r0 + bounds[j]
-                row_hi = r0 + (bounds[j + 1] if j + 1 < len(bounds) else (r1 - r0))
-                k = int(ks_all[row_lo])
-                s = best[j]
+                best = score
+                first_row = np.arange(r0, r1)
+            if exclude_self:
+                best[tid[None, :] == c_ids[:, None]] = np.inf
+            ks = ks_all[first_row]
+            if clean:
+                n_fin = np.full(len(c_ids), V - (1 if exclude_self else 0), dtype=np.int64)
                 if exclude_self:
-                    s = np.where(tid == qid, np.inf, s)
-                finite = np.isfinite(s)
-                n_fin = int(finite.sum())
-                if n_fin == 0 or k <= 0:
-                    continue
-                take = min(n_fin, k + n_extra)
-                kth = np.partition(s, take - 1)[take - 1]
-                cand = np.flatnonzero(s <= kth + tol_b[j, 0])
-                exact = None
-                for r in range(row_lo, row_hi):
-                    e = _exact(metric, Q[r], P[cand], pnorm[cand])
-                    exact = e if exact is None else np.minimum(exact, e)
-                ctid = tid[cand]
-                order = np.lexsort((ctid, exact))
-                ctid, exact = ctid[order], exact[order]
-                _, first = np.unique(ctid, return_index=True)
-                keep = np.sort(first)[:k]
-                out_q.append(np.full(len(keep), qid, dtype=np.int64))
-                out_t.append(ctid[keep])
-                out_d.append(exact[keep])
-                out_r.append(np.arange(1, len(keep) + 1, dtype=np.int32))
-                out_g.append(np.full(len(keep), tags_all[row_lo], dtype=np.int32))
-        if not out_q:
-            return kernel(qdf.iloc[0:0], vdf.iloc[0:0])
-        return pd.DataFrame({"qid": np.concatenate(out_q), "text_id": np.concatenate(out_t),
-                             "distance": np.concatenate(out_d), "rank": np.concatenate(out_r),
-                             "tag": np.concatenate(out_g)})
+                    n_fin = V - (tid[None, :] == c_ids[:, None]).sum(axis=1)
+            else:
+                n_fin = np.isfinite(best).sum(axis=1)
+            take = np.minimum(n_fin, ks + n_extra)
+            live = take > 0
+            if not live.any():
+                continue
+            t_max = int(take.max())
+            # Smallest t_max scores per query, sorted, so each query can read
+            # its own take-th best.
+            part = np.partition(best, t_max - 1, axis=1)[:, :t_max] if t_max < V else best.copy()
+            part.sort(axis=1)
+            kth = part[np.arange(len(c_ids)), np.maximum(take, 1) - 1]
+            thr = np.where(live, kth + tol, -np.inf)
+            mask = best <= thr[:, None]
+            jj, cc = np.nonzero(mask)
+            if multi:
+                counts = np.diff(np.r_[start[c0:c0 + len(c_ids)], r1])
+                rep = np.repeat(np.arange(len(jj)), counts[jj])
+                offs = np.arange(len(rep)) - np.repeat(np.cumsum(counts[jj]) - counts[jj], counts[jj])
+                rows = first_row[jj][rep] + offs
+                d_all = _pair_distances(metric, Q, P, rows, cc[rep], qnorm_all, pnorm)
+                group_starts = np.r_[0, np.cumsum(counts[jj])[:-1]]
+                exact = np.minimum.reduceat(d_all, group_starts) if len(d_all) else d_all
+            else:
+                exact = _pair_distances(metric, Q, P, first_row[jj], cc, qnorm_all, pnorm)
+            ct = tid[cc]
+            order = np.lexsort((ct, exact, jj))
+            jj, ct, exact = jj[order], ct[order], exact[order]
+            if has_dup_points:
+                # Keep each text once per query: its first (best) occurrence.
+                o2 = np.lexsort((np.arange(len(jj)), ct, jj))
+                firsts = np.ones(len(o2), dtype=bool)
+                firsts[1:] = (jj[o2][1:] != jj[o2][:-1]) | (ct[o2][1:] != ct[o2][:-1])
+                keep = np.zeros(len(jj), dtype=bool)
+                keep[o2[firsts]] = True
+                jj, ct, exact = jj[keep], ct[keep], exact[keep]
+            grp_start = np.r_[0, np.flatnonzero(jj[1:] != jj[:-1]) + 1]
+            lens = np.diff(np.r_[grp_start, len(jj)])
+            rank = np.arange(len(jj)) - np.repeat(grp_start, lens) + 1
+            ok = rank <= ks[jj]
+            out.append(pd.DataFrame({"qid": c_ids[jj[ok]], "text_id": ct[ok], "distance": exact[ok],
+                                     "rank": rank[ok].astype(np.int32), "tag": tags_all[first_row[jj[ok]]],
+                                     "k": ks[jj[ok]].astype(np.int32)}))
+        if not out:
+            return _empty()
+        return pd.concat(out, ignore_index=True)
 
     return kernel
 
@@ -129,25 +174,28 @@ def block_counts(n_queries: int, n_points: int, query_block: int, point_block: i
     return nq, nv
 
 
-def merge_partial(partial: DataFrame, ks: DataFrame, max_k: int) -> DataFrame:
+def merge_partial(partial: DataFrame, max_k: int, k: int | None = None) -> DataFrame:
     """Merge per-block top-k lists into one per query: each text once, at its smallest distance.
 
-    One shuffle on ``qid``; both windows then run within that partitioning.
+    ``partial`` carries each query's ``k`` (or pass one ``k`` for all).  One
+    shuffle on ``qid``; both windows then run within that partitioning, and
+    the literal ``max_k`` bound lets Spark limit each window group early.
     """
     by_qid = partial.drop("rank", "tag").repartition("qid")
+    if k is not None:
+        by_qid = by_qid.withColumn("k", F.lit(k))
     once = (by_qid.withColumn("_r", F.row_number().over(Window.partitionBy("qid", "text_id").orderBy("distance")))
             .filter(F.col("_r") == 1).drop("_r"))
     w = Window.partitionBy("qid").orderBy("distance", "text_id")
     return (once.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.lit(max_k))
-            .join(ks, "qid").filter(F.col("rank") <= F.col("k")).drop("k")
+            .filter((F.col("rank") <= F.lit(max_k)) & (F.col("rank") <= F.col("k")))
             .select("qid", "text_id", "distance", F.col("rank").cast("int")))
 
 
 def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], metric: str = "l2",
                  exclude_self: bool = False, max_k: int = 1000, query_block: int = 2048,
                  point_block: int = 65536, n_queries: int | None = None, n_points: int | None = None,
-                 merge: str | bool = "auto") -> DataFrame:
+                 merge: str | bool = "auto", min_tasks: int | None = None) -> DataFrame:
     """Top ``k`` points per query within matching ``group_cols``.
 
     ``queries``: group_cols + ``qid bigint, k int, embedding``; a qid may have
@@ -161,19 +209,22 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     """
     spark = queries.sparkSession
     ensure_importable(spark)
+    # One small aggregate per side sizes the blocks; it also checks that no
+    # query asks for more than max_k results, so nothing is cut silently.
+    q_stats = queries.agg(F.count("*").alias("n"), F.max("k").alias("k")).first()
     if n_queries is None:
-        n_queries = queries.count()
+        n_queries = int(q_stats["n"])
+    if q_stats["k"] is not None and q_stats["k"] > max_k:
+        raise ValueError(f"a query asks for more than max_k={max_k} results")
     if n_points is None:
         n_points = points.count()
     if n_queries == 0 or n_points == 0:
         empty = spark.createDataFrame([], OUT_SCHEMA)
-        return empty if merge is False else empty.drop("tag")
-    too_big = queries.filter(F.col("k") > F.lit(max_k)).limit(1).count()
-    if too_big:
-        raise ValueError(f"a query asks for more than max_k={max_k} results")
+        return empty if merge is False else empty.drop("tag", "k")
     # Fresh column identities, so a frame can be searched against itself.
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
-    min_tasks = spark.sparkContext.defaultParallelism
+    if min_tasks is None:
+        min_tasks = spark.sparkContext.defaultParallelism
     nq, nv = block_counts(n_queries, n_points, query_block, point_block, min_tasks)
     q = (queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int"))
          .withColumn("vb", F.explode(F.sequence(F.lit(0), F.lit(nv - 1)))))
@@ -188,8 +239,7 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     if merge is False:
         return partial
     if nv == 1 and merge == "auto":
-        return partial.drop("tag")
+        return partial.drop("tag", "k")
     # A query's partial lists (one per point block, or per group when a
     # query belongs to several groups) are merged to one top k.
-    ks = queries.select("qid", "k").dropDuplicates(["qid"])
-    return merge_partial(partial, ks, max_k)
+    return merge_partial(partial, max_k)

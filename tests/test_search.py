@@ -86,7 +86,8 @@ def test_blocked_kernel_equals_brute_force(spark, metric):
     tids = list(range(300))
     tids[299] = 298              # one text with two vectors
     q = [(1000 + i, rng.normal(size=8).round(1).tolist()) for i in range(40)]
-    qk = [int(x) for x in rng.integers(1, 20, size=40)]
+    # Mixed result counts within one block: each query must read its own k-th score.
+    qk = [int(x) for x in rng.integers(1, 40, size=40)]
     queries = spark.createDataFrame([(qid, k, "m", v) for (qid, v), k in zip(q, qk)],
                                     "qid bigint, k int, g string, embedding array<float>")
     points = spark.createDataFrame([(t, "m", [float(x) for x in p]) for t, p in zip(tids, pts)],
