@@ -38,10 +38,11 @@ def validate_questions(asks: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataF
 def answerable_questions(asks: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Questions with status 'ok': ``ask_id, question, k, model, embedding``."""
     k = F.coalesce(F.col("top_k"), F.lit(default_k)).cast("int")
-    return (distinct_asks(asks)
-            .filter((F.coalesce(F.col("top_k"), F.lit(0)) >= 0) & F.col("question").isNotNull()
-                    & F.col("embedding").isNotNull() & F.col("model").isNotNull())
-            .select("ask_id", "question", k.alias("k"), "model", "embedding"))
+    # Repeated log rows are exact copies, so filtering before removing them
+    # is the same and shuffles less.
+    ok = asks.filter((F.coalesce(F.col("top_k"), F.lit(0)) >= 0) & F.col("question").isNotNull()
+                     & F.col("embedding").isNotNull() & F.col("model").isNotNull())
+    return distinct_asks(ok).select("ask_id", "question", k.alias("k"), "model", "embedding")
 
 
 def search_candidates(vectors: DataFrame, texts: DataFrame, metric: str = "l2") -> DataFrame:

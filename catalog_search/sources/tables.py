@@ -36,24 +36,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 
-    A local session without that setting gets a temporary folder, which is
-    then registered as its checkpoint folder too.  A cluster session without it
-    is an error, since a machine-local folder is invisible to other executors.
+    The session's checkpoint folder (set with ``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``) is used.  A local session without one
+    gets a temporary folder, registered as its checkpoint folder.  A cluster
+    session without one is an error, since a machine-local folder is
+    invisible to other executors.
     """
+    sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = sc._jsc.sc().getCheckpointDir()
+    current = jdir.get() if jdir.isDefined() else None
+    if current:
+        return current
     if not conf:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        conf = jdir.get() if jdir.isDefined() else None
-    if not conf:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         conf = tempfile.mkdtemp(prefix="catalog-search-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-        spark.sparkContext.setCheckpointDir(conf)
-    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    sc.setCheckpointDir(conf)
+    jdir = sc._jsc.sc().getCheckpointDir()
+    return jdir.get() if jdir.isDefined() else conf
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:

@@ -72,3 +72,9 @@ def test_udf_and_expression_embedders_agree(spark):
     rows = df.select(hashed_embedding(F.col("t"), 16).alias("u"), hashed_embedding_expr(F.col("t"), 16).alias("e")).collect()
     for r in rows:
         assert list(r["u"]) == list(r["e"])
+
+
+def test_shared_dir_is_the_checkpoint_folder(spark):
+    from catalog_search.sources.tables import new_output_dir, shared_dir
+    root = shared_dir(spark)
+    assert root and new_output_dir(spark, "x").startswith(root)
