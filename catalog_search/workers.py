@@ -3,13 +3,14 @@
 Operators that run Python inside tasks (Arrow-batched kernels and UDFs)
 pickle functions by reference to this package, so executors must be able to
 import it.  When the package is not installed on the cluster, it is zipped
-once per SparkContext into the shared checkpoint folder and added with
+once per SparkContext on the driver and added with
 ``SparkContext.addPyFile``, which ships it to every executor.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -27,17 +28,16 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    from catalog_search.sources.tables import shared_dir
-    target = os.path.join(shared_dir(spark), f"catalog_search-{uuid.uuid4().hex[:8]}.zip")
-    if "://" not in target or target.startswith("file:"):
-        path = target.replace("file:", "", 1) if target.startswith("file:") else target
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        root = os.path.dirname(_PACKAGE_DIR)
-        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-            for base, _, files in os.walk(_PACKAGE_DIR):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(base, f)
-                        zf.write(full, os.path.relpath(full, root))
-        sc.addPyFile(path)
+    # The archive is built on the driver and shipped by Spark itself, so a
+    # driver-side file is enough; executors never read it from this path.
+    folder = tempfile.mkdtemp(prefix="catalog-search-code-")
+    path = os.path.join(folder, f"catalog_search-{uuid.uuid4().hex[:8]}.zip")
+    root = os.path.dirname(_PACKAGE_DIR)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(_PACKAGE_DIR):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
     _SHIPPED.add(key)
