@@ -67,14 +67,21 @@ def knn(asks: DataFrame, vectors: DataFrame, texts: DataFrame, metric: str = "l2
     """``ask_id, rank, text_id, distance`` for every answerable question.
 
     Each question gets its own ``k`` (top_k, default 12; 0 gives no rows).
+    Questions with identical vectors (a popular question asked many times)
+    are searched once, for the largest ``k`` among them, and each ask keeps
+    its own first ``k`` rows of that shared result.
     """
     qs = answerable_questions(asks, default_k).filter(F.col("k") > 0)
     if metric == "cosine":
         qs = qs.filter(norm(F.col("embedding")) > 0)
-    queries = qs.select(F.col("ask_id").alias("qid"), "k", "model", F.size("embedding").alias("n"), "embedding")
+    reps = qs.groupBy("model", "embedding").agg(F.min("ask_id").alias("qid"), F.max("k").alias("k"))
+    queries = reps.select("qid", "k", "model", F.size("embedding").alias("n"), "embedding")
     points = search_candidates(vectors, texts, metric)
     hits = blocked_topk(queries, points, ["model", "n"], metric=metric, max_k=max_k, **block_opts)
-    return hits.select(F.col("qid").alias("ask_id"), "rank", "text_id", "distance")
+    owners = qs.select("ask_id", "k", "model", "embedding").join(
+        reps.select("model", "embedding", "qid"), ["model", "embedding"]).select("ask_id", "k", "qid")
+    return (owners.join(hits, "qid").filter(F.col("rank") <= F.col("k"))
+            .select("ask_id", "rank", "text_id", "distance"))
 
 
 def with_hit_fields(hits: DataFrame, texts: DataFrame) -> DataFrame:
