@@ -42,9 +42,9 @@ def top_level_namespaces(namespaces: DataFrame, catalog: str = "bank") -> DataFr
 def nested_namespaces(namespaces: DataFrame, catalog: str = "bank", max_depth: int = 1000) -> DataFrame:
     """Every namespace reachable from a top-level one through parent links, with root and depth.
 
-    A breadth-first walk: each round joins the newest level to its children.
+    A breadth-first walk: each step joins the newest level to its children.
     Only namespaces reached from a root enter, so cycles and broken chains
-    are left out; the walk stops when a round adds nothing.
+    are left out; the walk stops when a step adds nothing.
     """
     ns = (namespaces.filter(F.col("catalog") == F.lit(catalog))
           .select("namespace", "parent").dropDuplicates(["namespace", "parent"]))

@@ -107,3 +107,24 @@ def test_similar_items_excludes_self(spark):
     assert all(r.text_id != r.neighbor_id for r in got)
     assert {r.text_id for r in got} == {1, 2, 3, 4, 5, 6}
     assert max(r.rank for r in got) == 2
+
+
+def test_identical_questions_share_one_search_but_keep_their_own_k(spark):
+    texts, vecs = _store(spark)
+    asks = spark.createDataFrame([(1, "q", 1, "m", [1.0, 0.0]), (2, "same question", 3, "m", [1.0, 0.0]),
+                                  (3, "q", None, "m", [1.0, 0.0]), (4, "q", 2, "m", [0.0, 1.0])], ASKS)
+    hits = srch.knn(asks, vecs, texts).collect()
+    per_ask = {}
+    for r in hits:
+        per_ask.setdefault(r.ask_id, []).append((r.rank, r.text_id))
+    assert [t for _, t in sorted(per_ask[1])] == [1]
+    assert [t for _, t in sorted(per_ask[2])] == [1, 6, 3]
+    assert [t for _, t in sorted(per_ask[3])] == [1, 6, 3, 5, 2, 4]
+    assert [t for _, t in sorted(per_ask[4])] == [2, 3]
+
+
+def test_result_counts_above_the_bound_are_an_error(spark):
+    texts, vecs = _store(spark)
+    asks = spark.createDataFrame([(1, "q", 5, "m", [1.0, 0.0])], ASKS)
+    with pytest.raises(ValueError):
+        srch.knn(asks, vecs, texts, max_k=3).collect()
