@@ -96,3 +96,14 @@ def read_items(payloads: DataFrame) -> DataFrame:
             .filter(is_object(F.col("el")))
             .select("payload_id", "item_no", *element_fields(F.col("el"))))
 
+
+
+def read_payload_files(spark, path: str, id_field: str = "batch_no") -> DataFrame:
+    """Request bodies written as JSON lines (``{"<id_field>": n, "body": "..."}``), as a payload table.
+
+    This is the form the extraction job writes its bodies in; the result has
+    ``payload_id, body`` and feeds the same parsing, validation and ingest
+    as logged requests.
+    """
+    raw = spark.read.schema(f"{id_field} bigint, body string").json(path)
+    return raw.select(F.col(id_field).alias("payload_id"), "body")

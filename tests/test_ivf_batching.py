@@ -75,3 +75,15 @@ def test_payload_batching_matches_sequential_rule(spark):
         assert [(i["table_name"], i["column_name"]) for i in body] == [
             (f"t{t:03d}", f"c{o}") for t in tables for o in range(sizes[t])]
         assert "source_ref" in body[0] and body[0]["catalog"] == "bank"
+
+
+def test_bodies_round_trip_through_files(spark, tmp_path):
+    from catalog_search.operators.ingest import read_ingest_payloads
+    from catalog_search.sources.payloads import read_payload_files
+    items = _items(spark, [3, 1, 4, 1, 5, 9, 2, 6])
+    bodies = items_to_payloads(items, min_items=5)
+    bodies.select("batch_no", "body").write.json(str(tmp_path / "bodies"))
+    back = read_ingest_payloads(read_payload_files(spark, str(tmp_path / "bodies")))
+    fields = ["obj_type", "catalog", "namespace", "table_name", "column_name", "data_type", "description", "source_ref"]
+    assert sorted(tuple(r[f] for f in fields) for r in back.collect()) == sorted(
+        tuple(r[f] for f in fields) for r in items.collect())
