@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_search.functions.embedding import HashedTokenEmbedder
 from catalog_search.functions.vectors import all_finite, usable_vector
-from catalog_search.sources.store import Store, write_store
-from catalog_search.sources.tables import ITEM_FIELDS
+from catalog_search.operators.sequence import number_rows
+from catalog_search.sources.store import Store, max_text_id, write_store, write_texts, write_vectors
+from catalog_search.sources.tables import ITEM_FIELDS, materialize
 
 CRAWLER_SOURCES = ("describe", "describe_extended")
 NATURAL_KEY = ["catalog", "namespace", "table_name", "obj_type", "column_name"]
@@ -180,3 +182,38 @@ def store_diff(fresh: DataFrame, texts: DataFrame, catalog: str) -> DataFrame:
                     F.lit("changed")))
     return joined.select(*key_cols, change.alias("change"), cur["text_id"].alias("text_id"),
                          f["ordinal"].alias("ordinal"), f["table_id"].alias("table_id"))
+
+
+def upsert(fresh: DataFrame, texts: DataFrame, vectors: DataFrame, catalog: str, target: Store,
+           embedder=None) -> DataFrame:
+    """Merge a fresh crawl into the store by natural key and write the merged store to ``target``.
+
+    Unchanged keys keep their current text (other copies go), changed keys
+    get one new text (all old copies go), new keys get one new text, removed
+    keys lose all copies; deleted texts lose their vectors and new texts get
+    one vector each.  New keys continue after the largest stored key in
+    (namespace, table_name, ordinal) order.  Returns one row per fresh item
+    with its ``text_id`` and ``status`` ('kept', 'updated', 'inserted').
+    """
+    embedder = embedder or HashedTokenEmbedder()
+    diff = materialize(store_diff(fresh, texts, catalog))
+    kept_ids = diff.filter(F.col("change").isNull() & F.col("ordinal").isNotNull()).select("text_id")
+    new_keys = diff.filter(F.col("change").isin("added", "changed")).select("table_id", "ordinal", "change")
+    new_items = fresh.join(new_keys, ["table_id", "ordinal"])
+    keyed = number_rows(new_items, ["namespace", "table_name", "ordinal"], max_text_id(texts), out_col="text_id")
+    new = materialize(embedder.embed(keyed, "description"))
+    crawler = (crawler_items(texts)
+               .filter((F.col("catalog") == F.lit(catalog)) & F.col("obj_type").isin("table", "column")))
+    dropped = crawler.select("text_id").join(kept_ids, "text_id", "left_anti")
+    surviving_t = texts.join(dropped, "text_id", "left_anti")
+    surviving_v = vectors.join(dropped, "text_id", "left_anti")
+    write_texts(surviving_t.select("text_id", *ITEM_FIELDS).unionByName(new.select("text_id", *ITEM_FIELDS)),
+                target.texts_path)
+    write_vectors(surviving_v.select("text_id", "model", "dims", "embedding")
+                  .unionByName(new.select("text_id", "model", "dims", "embedding")), target.vectors_path)
+    kept = (diff.filter(F.col("change").isNull() & F.col("ordinal").isNotNull())
+            .select("catalog", "namespace", "table_name", "ordinal", "text_id", F.lit("kept").alias("status")))
+    added = new.select("catalog", "namespace", "table_name", "ordinal", "text_id",
+                       F.when(F.col("change") == "changed", "updated").otherwise("inserted").alias("status"))
+    return kept.unionByName(added).select("catalog", "namespace", "table_name",
+                                          F.col("ordinal").cast("int"), "text_id", "status")

@@ -182,28 +182,6 @@ def upsert_catalog_items(spark: SparkSession, data_dir: str, catalog: str = "ban
     keys lose all copies; deleted texts lose their vectors.  New keys
     continue after the largest stored key in crawl order.
     """
-    embedder = embedder or HashedTokenEmbedder()
     texts, vectors = _store(spark, data_dir)
     fresh = _fresh_items(spark, data_dir, catalog)
-    diff = materialize(so.store_diff(fresh, texts, catalog))
-    kept_ids = diff.filter(F.col("change").isNull() & F.col("ordinal").isNotNull()).select("text_id")
-    new_keys = diff.filter(F.col("change").isin("added", "changed")).select("table_id", "ordinal", "change")
-    new_items = fresh.join(new_keys, ["table_id", "ordinal"])
-    keyed = number_rows(new_items, ["namespace", "table_name", "ordinal"], max_text_id(texts), out_col="text_id")
-    new = materialize(embedder.embed(keyed, "description"))
-    # Texts of this catalog's crawler keys that survive: the kept current copies.
-    crawler = (so.crawler_items(texts)
-               .filter((F.col("catalog") == F.lit(catalog)) & F.col("obj_type").isin("table", "column")))
-    dropped = crawler.select("text_id").join(kept_ids, "text_id", "left_anti")
-    surviving_t = texts.join(dropped, "text_id", "left_anti")
-    surviving_v = vectors.join(dropped, "text_id", "left_anti")
-    target = _target(spark, out_dir, "upsert")
-    write_texts(surviving_t.unionByName(new.select("text_id", *ITEM_FIELDS)), target.texts_path)
-    write_vectors(surviving_v.select("text_id", "model", "dims", "embedding")
-                  .unionByName(new.select("text_id", "model", "dims", "embedding")), target.vectors_path)
-    kept = (diff.filter(F.col("change").isNull() & F.col("ordinal").isNotNull())
-            .select("catalog", "namespace", "table_name", "ordinal", "text_id", F.lit("kept").alias("status")))
-    added = new.select("catalog", "namespace", "table_name", "ordinal", "text_id",
-                       F.when(F.col("change") == "changed", "updated").otherwise("inserted").alias("status"))
-    return kept.unionByName(added).select("catalog", "namespace", "table_name",
-                                          F.col("ordinal").cast("int"), "text_id", "status")
+    return so.upsert(fresh, texts, vectors, catalog, _target(spark, out_dir, "upsert"), embedder)

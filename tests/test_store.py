@@ -60,3 +60,33 @@ def test_stats(spark):
     texts, vecs, _ = _store(spark)
     got = {r.obj_type: (r.n_texts, r.n_with_vector, r.n_descriptions) for r in so.store_stats(texts, vecs).collect()}
     assert got == {"table": (1, 1, 1), "column": (3, 3, 2), "glossary": (1, 0, 0)}
+
+
+def test_upsert_twice_changes_nothing(spark, tmp_path):
+    from catalog_search.operators import catalog as cat
+    ns = spark.createDataFrame([("bank.gold", "bank", "gold", None)],
+                               "namespace_path string, catalog string, namespace string, parent string")
+    tables = spark.createDataFrame([(1, "bank", "gold", "a", False), (2, "bank", "gold", "new", False)],
+                                   "table_id bigint, catalog string, namespace string, table_name string, is_temporary boolean")
+    rows = spark.createDataFrame([
+        (1, 1, "x", "int", "X"), (1, 2, "z", "int", "Z"), (1, 3, "", "", ""),
+        (1, 4, "# Detailed Table Information", "", ""), (1, 5, "Comment", "A, revised", ""),
+        (2, 1, "w", "string", None)], "table_id bigint, row_no int, col_name string, data_type string, comment string")
+    fresh = cat.extract_items(tables, ns, rows)
+    texts, vecs, _ = _store(spark)
+    first = {(r.table_name, r.ordinal): (r.text_id, r.status)
+             for r in so.upsert(fresh, texts, vecs, "bank", Store.at(str(tmp_path / "one"))).collect()}
+    # gold.a's table item changed text, column x is unchanged (newest copy kept), z and gold.new are new.
+    assert first[("a", 0)][1] == "updated" and first[("a", 1)] == (3, "kept")
+    assert first[("a", 2)][1] == "inserted" and first[("new", 1)][1] == "inserted"
+    one = Store.at(str(tmp_path / "one"))
+    kept_ids = {r.text_id for r in one.texts(spark).collect()}
+    # Older copy 2 and the item of table gone (absent from the crawl) are deleted; non-crawler text 5 stays.
+    assert 2 not in kept_ids and 4 not in kept_ids and 5 in kept_ids
+    second = {(r.table_name, r.ordinal): (r.text_id, r.status)
+              for r in so.upsert(fresh, one.texts(spark), one.vectors(spark), "bank",
+                                 Store.at(str(tmp_path / "two"))).collect()}
+    assert all(status == "kept" for _, status in second.values())
+    assert {k: v[0] for k, v in second.items()} == {k: v[0] for k, v in first.items()}
+    two = Store.at(str(tmp_path / "two"))
+    assert sorted(map(tuple, two.texts(spark).collect())) == sorted(map(tuple, one.texts(spark).collect()))
