@@ -94,7 +94,7 @@ class ChunkEncoder:
                 chunks.append([first, *[" " + x for x in rest]])
         if len(self.memo) > MEMO_CHUNKS:
             self.memo.clear()
-        new = list({c for each in chunks for c in each} - self.memo.keys())
+        new = [c for c in {c for each in chunks for c in each} if c not in self.memo]
         for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.memo[c] = np.array(e.ids, "<u4").tobytes()
         return [b"".join(map(self.memo.__getitem__, each)) for each in chunks]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from catalog_search.llm.words import slices, texts_of
 from catalog_search.workers import ensure_importable
 
 SPACE = "▁"
-MAX_NODES, MAX_COUNTS = 200_000, 500_000
+MAX_NODES, MAX_COUNTS = 1_000_000, 500_000
 #: Characters of a pre-token that become trie nodes; the rest of a longer one is scored as it comes.
 TRIE_DEPTH = 64
 BATCH_BYTES = 4_000_000
@@ -42,57 +43,65 @@ class PrefixScores:
     """
 
     def __init__(self, scores: dict[str, float]):
+        self.scores = scores
         self.byte = min(scores.values(), default=0.0) - 10
-        self.pieces: dict = {}
-        for piece, score in scores.items():
-            level = self.pieces
-            for c in piece:
-                level = level.setdefault(c, {})
-            level[""] = score
-        self.clear()
+        ends: dict[str, set[int]] = {}
+        for piece in scores:
+            ends.setdefault(piece[-1], set()).add(len(piece))
+        #: Lengths of the longer pieces that end with each character.
+        self.lengths = {c: sorted(n - {1}) for c, n in ends.items()}
         self.counts: dict[bytes, int] = {}
+        self.clear()
 
     def clear(self) -> None:
         """Forget the trie; the terminal counts stay."""
-        self.root: dict = {}
-        self.nodes = 0
-
-    def _step(self, char: str, state: tuple) -> tuple:
-        """State after one more character: score, -tokens, and the pieces begun but not ended."""
-        score, tokens, begun = state
-        best = None
-        going = []
-        for level, s, t in (*begun, (self.pieces, score, tokens)):
-            level = level.get(char)
-            if level is not None:
-                going.append((level, s, t))
-                piece = level.get("")
-                if piece is not None and (best is None or (s + piece, t - 1) > best):
-                    best = (s + piece, t - 1)
-        if char not in self.pieces or "" not in self.pieces[char]:
-            size = len(char.encode("utf-8", "replace"))
-            option = (score + self.byte * size, tokens - size)
-            best = option if best is None else max(best, option)
-        return (*best, going)
+        #: Child of a node by character, at ``node << 21 | code point``; flat, so that it costs no garbage collection.
+        self.children: dict[int, int] = {}
+        self.best, self.tokens = array("d", [0.0]), array("q", [0])
+
+    def _step(self, text: str, end: int, best: list[float], tokens: list[int]) -> None:
+        """Append the best score of ``text[:end]`` and its tokens, given those of all shorter prefixes."""
+        last = text[end - 1]
+        score = self.scores.get(last)
+        size = 1 if score is not None else len(last.encode("utf-8", "replace"))
+        top = best[end - 1] + (self.byte * size if score is None else score)
+        count = tokens[end - 1] + size
+        for n in self.lengths.get(last, ()):
+            if n > end:
+                break
+            score = self.scores.get(text[end - n:end])
+            if score is not None:
+                score += best[end - n]
+                if score > top or score == top and tokens[end - n] + 1 < count:
+                    top, count = score, tokens[end - n] + 1
+        best.append(top)
+        tokens.append(count)
 
     def count(self, word: bytes) -> int:
         """Tokens in the best segmentation of one word with its leading space mark."""
         text = SPACE + word.decode("utf-8", "replace")
-        state, level = (0.0, 0, ()), self.root
-        for char in text[:TRIE_DEPTH]:
-            node = level.get(char)
+        best, tokens, node = [0.0], [0], 0
+        for end, char in enumerate(text, 1):
+            if end > TRIE_DEPTH:
+                self._step(text, end, best, tokens)
+                continue
+            key = node << 21 | ord(char)
+            node = self.children.get(key)
             if node is None:
-                node = level[char] = (self._step(char, state), {})
-                self.nodes += 1
-            state, level = node
-        for char in text[TRIE_DEPTH:]:
-            state = self._step(char, state)
-        return -state[1]
+                self._step(text, end, best, tokens)
+                node = self.children[key] = len(self.best)
+                self.best.append(best[-1])
+                self.tokens.append(tokens[-1])
+            else:
+                best.append(self.best[node])
+                tokens.append(self.tokens[node])
+        return tokens[-1]
 
     def total(self, words: list[bytes]) -> int:
         """Tokens of a text, given its words."""
-        for word in set(words) - self.counts.keys():
-            self.counts[word] = self.count(word)
+        for word in set(words):
+            if word not in self.counts:
+                self.counts[word] = self.count(word)
         return sum(map(self.counts.__getitem__, words))
 
 
@@ -101,7 +110,7 @@ def _counter(pieces: list[str]) -> Callable:
         trie = PrefixScores(zipf_scores(pieces))
         for batch in slices(batches, BATCH_BYTES):
             words = [x.split() for x in texts_of(batch.column("text"))]
-            if trie.nodes > MAX_NODES:
+            if len(trie.best) > MAX_NODES:
                 trie.clear()
             if len(trie.counts) > MAX_COUNTS:
                 trie.counts.clear()
