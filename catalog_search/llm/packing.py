@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-import os
+import functools
+import json
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from catalog_search.llm.words import WordHashes, slices, texts_of
+from catalog_search.llm.words import slices, texts_of
 from catalog_search.workers import ensure_importable
 
 END_ID = 0
 DIMS, BITS = 3, 10
 BATCH_BYTES = 4_000_000
-MEMO_CHUNKS = 200_000
+MEMO_CHUNKS = 600_000
+#: How byte-level BPE splits text into words before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _UNSAFE = re.compile(r" (?=\s|$)")
 _BOUNDARY = re.compile(r"(?= \S)")
 
@@ -50,26 +54,41 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def curve_keys(texts: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Hilbert position of each text's hashed word counts, projected to ``DIMS`` dimensions."""
+def curve_keys(texts: list[bytes]) -> np.ndarray:
+    """Hilbert position of each text's hashed counts of four-byte runs, projected to ``DIMS`` dimensions."""
     points = np.zeros((len(texts), DIMS))
     for k, text in enumerate(texts):
-        h = hashes.of(text.lower().split())
-        if len(h):
-            ones = [np.count_nonzero(h & np.uint64(1 << d)) for d in range(DIMS)]
-            points[k] = (2 * np.array(ones) - len(h)) / np.sqrt(len(h))
+        if len(text) > 3:
+            b = np.frombuffer(text, np.uint8).astype(np.uint32)
+            runs = (b[:-3] | b[1:-2] << 8 | b[2:-1] << 16 | b[3:] << 24) * np.uint32(0x9E3779B1)
+            ones = [np.count_nonzero(runs & np.uint32(1 << (31 - d))) for d in range(DIMS)]
+            points[k] = (2 * np.array(ones) - len(runs)) / np.sqrt(len(runs))
     cells = (1 / (1 + np.exp(-np.clip(points, -30, 30))) * (1 << BITS)).astype(np.int64)
     return hilbert_index(np.minimum(cells, (1 << BITS) - 1))
 
 
 def _with_curve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in slices(batches, BATCH_BYTES):
-        keys = pa.array(curve_keys(texts_of(batch.column("text")), hashes))
+        keys = pa.array(curve_keys(texts_of(batch.column("text"))))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), keys],
                                          ["doc_id", "text", "curve"])
 
 
+def encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizers file, whose ids follow the order of its merges.
+
+    Such files write each byte as one visible character: itself if it is
+    visible in Latin-1, else the next free one from code point 256.
+    """
+    model = json.loads(tokenizer_json)
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 class ChunkEncoder:
     """Token ids of whole texts, as bytes, with the ids of common chunks remembered.
 
@@ -79,9 +98,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encoding = encoding(tokenizer_json)
         self.memo: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -94,15 +111,21 @@ class ChunkEncoder:
                 chunks.append([first, *[" " + x for x in rest]])
         if len(self.memo) > MEMO_CHUNKS:
             self.memo.clear()
-        new = [c for c in {c for each in chunks for c in each} if c not in self.memo]
-        for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memo[c] = np.array(e.ids, "<u4").tobytes()
+        for chunk in {c for each in chunks for c in each}:
+            if chunk not in self.memo:
+                self.memo[chunk] = np.array(self.encoding.encode(chunk, allowed_special="all"), "<u4").tobytes()
         return [b"".join(map(self.memo.__getitem__, each)) for each in chunks]
 
 
+@functools.cache
+def _encoder(tokenizer_json: str) -> ChunkEncoder:
+    """One encoder per Python worker, kept for its later tasks."""
+    return ChunkEncoder(tokenizer_json)
+
+
 def _packer(tokenizer_json: str, length: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 33
         filled, waiting, out = 0, [], []
 
@@ -154,7 +177,7 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 def pack(docs: DataFrame, tokenizer_json: str, length: int = 1024) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``length`` tokens, without padding.
 
-    Documents are ordered by the position of their hashed word vector on a
+    Documents are ordered by the position of their hashed count vector on a
     Hilbert curve, so that neighbours in a sequence resemble each other, and
     range-partitioned by it; equal positions are spread by ``doc_id``.  Each
     task fills sequences in that order, cutting documents where a sequence is
