@@ -17,21 +17,24 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "with", "on",
 
 
 class Rule(NamedTuple):
-    """A document passes if ``low <= ratio <= high``; ``ratio`` is SQL over the statistics."""
+    """A document passes if ``low <= part / whole <= high``, both counts of ``statistics``."""
 
     name: str
-    ratio: str
+    part: str
+    whole: str
     low: float
     high: float
 
 
 RULES = (
-    Rule("mean_word_length", "word_chars / n_words", 2, 20),
-    Rule("symbols_per_word", "n_symbols / n_words", 0, 0.1),
-    Rule("exclamations_per_word", "n_exclamations / n_words", 0, 0.3),
-    Rule("stop_word_share", "n_stop_words / n_words", 0.03, 0.5),
-    Rule("repeated_line_share", "n_dup_lines / n_lines", 0, 0.5),
+    Rule("mean_word_length", "word_chars", "n_words", 2, 20),
+    Rule("symbols_per_word", "n_symbols", "n_words", 0, 0.1),
+    Rule("exclamations_per_word", "n_exclamations", "n_words", 0, 0.3),
+    Rule("stop_word_share", "n_stop_words", "n_words", 0.03, 0.5),
+    Rule("repeated_line_share", "n_dup_lines", "n_lines", 0, 0.5),
 )
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_stop_words", "n_repeat_words", "n_lines",
+          "n_dup_lines")
 
 
 def _repeated_words(w: Column) -> Column:
@@ -55,36 +58,44 @@ def statistics(text: Column) -> Column:
     """The counts that the rules use, as a struct of integers.  A null text has no words and no lines."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
-    by_word = let(words(text), lambda w: F.struct(
+    by_word = lambda w: [
         F.size(w).alias("n_words"),
         F.char_length(F.array_join(w, "")).alias("word_chars"),
         _repeated_words(w).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop_words")))
-    by_line = let(lines, lambda x: F.struct(
-        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+        F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop_words")]
+    by_line = lambda x: [
+        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")]
     count = lambda pattern: F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))
-    return F.struct(by_word.alias("w"), by_line.alias("l"),
-                    count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations"))
+    return let(F.struct(words(text).alias("words"), lines.alias("lines")), lambda x: F.struct(
+        *by_word(x["words"]), *by_line(x["lines"]),
+        count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations")))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
-          max_repeat_percent: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Statistics and verdict of each document, without user functions.
+def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
+            max_repeat_percent: int = 50) -> Column:
+    """Counts, base_failed, failed_rules and kept of one text, as a struct.
 
-    A document fails the base test with fewer than ``min_words`` words or with
-    more than ``max_repeat_percent`` percent of its words in repeated
-    three-word windows.  It is kept if it passes the base test and every rule.
-    Returns one row per input row: doc_id, the counts, base_failed, kept and
-    failed_rules, and the columns named in ``carry``.  Texts that are null, empty or blank have no words and fail.
+    A text fails the base test with fewer than ``min_words`` words or with more
+    than ``max_repeat_percent`` percent of its words in repeated three-word
+    windows.  It is kept if it passes the base test and every rule.  A text that
+    is null, empty or blank has no words and fails.
     """
-    n = docs.select("doc_id", *carry, statistics(F.col("text")).alias("s"))
-    n = n.select("doc_id", *carry, *[F.col(f"s.w.{c}").cast("long").alias(c)
-                             for c in ("n_words", "word_chars", "n_repeat_words", "n_stop_words")],
-                 *[F.col(f"s.l.{c}").cast("long").alias(c) for c in ("n_lines", "n_dup_lines")],
-                 *[F.col(f"s.{c}").cast("long").alias(c) for c in ("n_symbols", "n_exclamations")])
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    failed = F.array_compact(F.array(F.lit(None).cast("string"), *[
-        F.when((F.col("n_words") > 0) & ~F.expr(r.ratio).between(r.low, r.high), F.lit(r.name)) for r in rules]))
-    return (n.withColumn("base_failed", base_failed).withColumn("failed_rules", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+    def decide(s: Column) -> Column:
+        failed = F.filter(F.array(*[
+            F.when((s[r.whole] > 0) & ~(s[r.part] / F.greatest(s[r.whole], F.lit(1))).between(r.low, r.high),
+                   F.lit(r.name)) for r in rules]).cast("array<string>"), lambda x: x.isNotNull())
+        base_failed = (s["n_words"] < min_words) | (100 * s["n_repeat_words"].cast("long") > max_repeat_percent * s["n_words"].cast("long"))
+        return F.struct(*[s[c].cast("long").alias(c) for c in COUNTS], base_failed.alias("base_failed"),
+                        failed.alias("failed_rules"), (~base_failed & (F.size(failed) == 0)).alias("kept"))
+
+    return let(statistics(text), decide)
+
+
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``doc_id`` and the fields of ``verdict`` for each document, one row per input row."""
+    return docs.select("doc_id", verdict(F.col("text"), rules).alias("judged")).select("doc_id", "judged.*")
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    return docs.where(verdict(F.col("text"), rules)["kept"])

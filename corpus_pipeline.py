@@ -33,8 +33,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_rules.judge(docs.select("doc_id", "text", F.struct("*").alias("doc")), carry=("doc",))
-    return judged.where("kept").select("doc.*")
+    return quality_rules.keep_good(docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
