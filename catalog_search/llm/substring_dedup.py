@@ -143,7 +143,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     whole is settled by one hash; only runs that differ around the same phrase
     are compared window by window.
     """
-    found = texts.mapInArrow(_find_phrases(length), f"doc_id bigint, version bigint, {SPAN}, phrase bigint, passage bigint")
+    found = _stored(texts.mapInArrow(
+        _find_phrases(length), f"doc_id bigint, version bigint, {SPAN}, phrase bigint, passage bigint"), "phrases")
     recurring = _stored(
         found.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                     (F.min("passage") != F.max("passage")).alias("varied"))
