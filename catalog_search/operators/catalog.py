@@ -39,7 +39,7 @@ def top_level_namespaces(namespaces: DataFrame, catalog: str = "bank") -> DataFr
             .dropDuplicates(["catalog", "namespace"]))
 
 
-def nested_namespaces(namespaces: DataFrame, catalog: str = "bank", max_depth: int = 1000) -> DataFrame:
+def nested_namespaces(namespaces: DataFrame, catalog: str = "bank") -> DataFrame:
     """Every namespace reachable from a top-level one through parent links, with root and depth.
 
     A breadth-first walk: each step joins the newest level to its children.
@@ -51,8 +51,7 @@ def nested_namespaces(namespaces: DataFrame, catalog: str = "bank", max_depth: i
     level = ns.filter(F.col("parent").isNull()).select("namespace", F.col("namespace").alias("root"),
                                                        F.lit(1).alias("depth"))
     reached = level
-    depth = 1
-    while depth < max_depth:
+    while True:
         children = (ns.filter(F.col("parent").isNotNull()).alias("c")
                     .join(level.alias("p"), F.col("c.parent") == F.col("p.namespace"))
                     .select(F.col("c.namespace"), F.col("p.root"), (F.col("p.depth") + 1).alias("depth")))
@@ -62,7 +61,6 @@ def nested_namespaces(namespaces: DataFrame, catalog: str = "bank", max_depth: i
             break
         reached = reached.unionByName(new)
         level = new
-        depth += 1
     return reached.select("namespace", "root", F.col("depth").cast("int"))
 
 

@@ -193,7 +193,7 @@ def merge_partial(partial: DataFrame, max_k: int, k: int | None = None) -> DataF
 
 
 def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], metric: str = "l2",
-                 exclude_self: bool = False, max_k: int = 1000, query_block: int = 2048,
+                 exclude_self: bool = False, query_block: int = 2048,
                  point_block: int = 65536, n_queries: int | None = None, n_points: int | None = None,
                  merge: str | bool = "auto", min_tasks: int | None = None) -> DataFrame:
     """Top ``k`` points per query within matching ``group_cols``.
@@ -202,20 +202,18 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     several rows (scored by its best row).  ``points``: group_cols +
     ``text_id bigint, embedding``; a text_id may have several rows (scored by
     its best row).  Returns ``qid, text_id, distance, rank`` with rank 1..k by
-    (distance, text_id).  ``k`` above ``max_k`` is an error, so no result is
-    cut silently.  An optional int column ``tag`` on the queries is carried
+    (distance, text_id), whatever the largest ``k``.  An optional int column ``tag`` on the queries is carried
     to the partial lists; ``merge=False`` returns those per-group lists
     (``qid, text_id, distance, rank, tag``) unmerged.
     """
     spark = queries.sparkSession
     ensure_importable(spark)
-    # One small aggregate per side sizes the blocks; it also checks that no
-    # query asks for more than max_k results, so nothing is cut silently.
+    # One small aggregate per side sizes the blocks; the largest k bounds the
+    # windows that merge partial lists.
     q_stats = queries.agg(F.count("*").alias("n"), F.max("k").alias("k")).first()
     if n_queries is None:
         n_queries = int(q_stats["n"])
-    if q_stats["k"] is not None and q_stats["k"] > max_k:
-        raise ValueError(f"a query asks for more than max_k={max_k} results")
+    max_k = int(q_stats["k"] or 0)
     if n_points is None:
         n_points = points.count()
     if n_queries == 0 or n_points == 0:

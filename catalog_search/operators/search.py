@@ -17,7 +17,6 @@ from catalog_search.operators.knn_kernel import blocked_topk
 from catalog_search.sources.tables import HIT_FIELDS
 
 DEFAULT_TOP_K = 12
-MAX_TOP_K = 1000
 
 
 def distinct_asks(asks: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def search_candidates(vectors: DataFrame, texts: DataFrame, metric: str = "l2")
 
 
 def knn(asks: DataFrame, vectors: DataFrame, texts: DataFrame, metric: str = "l2",
-        default_k: int = DEFAULT_TOP_K, max_k: int = MAX_TOP_K, **block_opts) -> DataFrame:
+        default_k: int = DEFAULT_TOP_K, **block_opts) -> DataFrame:
     """``ask_id, rank, text_id, distance`` for every answerable question.
 
     Each question gets its own ``k`` (top_k, default 12; 0 gives no rows).
@@ -77,7 +76,7 @@ def knn(asks: DataFrame, vectors: DataFrame, texts: DataFrame, metric: str = "l2
     reps = qs.groupBy("model", "embedding").agg(F.min("ask_id").alias("qid"), F.max("k").alias("k"))
     queries = reps.select("qid", "k", "model", F.size("embedding").alias("n"), "embedding")
     points = search_candidates(vectors, texts, metric)
-    hits = blocked_topk(queries, points, ["model", "n"], metric=metric, max_k=max_k, **block_opts)
+    hits = blocked_topk(queries, points, ["model", "n"], metric=metric, **block_opts)
     owners = qs.select("ask_id", "k", "model", "embedding").join(
         reps.select("model", "embedding", "qid"), ["model", "embedding"]).select("ask_id", "k", "qid")
     return (owners.join(hits, "qid").filter(F.col("rank") <= F.col("k"))
@@ -107,5 +106,5 @@ def similar_items(vectors: DataFrame, texts: DataFrame, model: str = "vecmodel-m
            .select("text_id", "embedding", F.size(emb).alias("n"))
            .dropDuplicates(["text_id", "embedding"]))
     queries = pts.select(F.col("text_id").alias("qid"), F.lit(k).alias("k"), "n", "embedding")
-    hits = blocked_topk(queries, pts, ["n"], metric="l2", exclude_self=True, max_k=max(k, 1), **block_opts)
+    hits = blocked_topk(queries, pts, ["n"], metric="l2", exclude_self=True, **block_opts)
     return hits.select(F.col("qid").alias("text_id"), "rank", F.col("text_id").alias("neighbor_id"), "distance")

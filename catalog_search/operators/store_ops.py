@@ -124,7 +124,7 @@ def crawler_items(texts: DataFrame) -> DataFrame:
 
 def stale_items(texts: DataFrame, tables: DataFrame) -> DataFrame:
     """Crawler items whose (catalog, namespace, table_name) is no longer a listed table."""
-    live = tables.filter(~F.col("is_temporary")).select("catalog", "namespace", "table_name").distinct()
+    live = tables.filter(~F.col("is_temporary")).select("catalog", "namespace", "table_name")
     return (crawler_items(texts)
             .filter(F.col("catalog").isNotNull() & F.col("namespace").isNotNull() & F.col("table_name").isNotNull())
             .join(live, ["catalog", "namespace", "table_name"], "left_anti")

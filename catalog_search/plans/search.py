@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from catalog_search.operators import search as srch
 from catalog_search.sources.tables import read_table
 
-# Distances are reported rounded to this many decimals; ranking uses full precision.
-REPORT_DIGITS = 6
-
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "asks"), read_table(spark, data_dir, "item_vectors"),
             read_table(spark, data_dir, "item_texts"))
 
 
-def _report(df: DataFrame) -> DataFrame:
-    return df.withColumn("distance", F.round("distance", REPORT_DIGITS))
-
-
 def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return srch.validate_questions(read_table(spark, data_dir, "asks"))
 
@@ -28,13 +21,13 @@ def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean top-k for every answerable question."""
     asks, vectors, texts = _inputs(spark, data_dir)
-    return _report(srch.knn(asks, vectors, texts, "l2")).select("ask_id", "rank", "text_id", "distance")
+    return (srch.knn(asks, vectors, texts, "l2")).select("ask_id", "rank", "text_id", "distance")
 
 
 def knn_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine top-k for every answerable question."""
     asks, vectors, texts = _inputs(spark, data_dir)
-    return _report(srch.knn(asks, vectors, texts, "cosine")).select("ask_id", "rank", "text_id", "distance")
+    return (srch.knn(asks, vectors, texts, "cosine")).select("ask_id", "rank", "text_id", "distance")
 
 
 def first_answerable_ask(asks: DataFrame) -> int | None:
@@ -48,9 +41,9 @@ def knn_single(spark: SparkSession, data_dir: str, ask_id: int | None = None) ->
     asks, vectors, texts = _inputs(spark, data_dir)
     if ask_id is None:
         ask_id = first_answerable_ask(asks)
-    return _report(srch.knn_single(asks, vectors, texts, ask_id))
+    return (srch.knn_single(asks, vectors, texts, ask_id))
 
 
 def similar_items(spark: SparkSession, data_dir: str, model: str = "vecmodel-m64", k: int = 12) -> DataFrame:
     _, vectors, texts = _inputs(spark, data_dir)
-    return _report(srch.similar_items(vectors, texts, model, k))
+    return (srch.similar_items(vectors, texts, model, k))

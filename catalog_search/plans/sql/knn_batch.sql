@@ -17,4 +17,4 @@ WITH q AS (
   SELECT ask_id, text_id, distance, row_number() OVER (PARTITION BY ask_id ORDER BY distance, text_id) AS rank, k
   FROM d
 )
-SELECT ask_id, rank::INTEGER AS rank, text_id, round(distance, 6) AS distance FROM r WHERE rank <= k
+SELECT ask_id, rank::INTEGER AS rank, text_id, distance FROM r WHERE rank <= k

@@ -10,6 +10,6 @@ WITH p AS (
   FROM p a JOIN p b ON a.text_id <> b.text_id AND len(a.e) = len(b.e)
   GROUP BY a.text_id, b.text_id
 )
-SELECT text_id, rank::INTEGER AS rank, neighbor_id, round(distance, 6) AS distance FROM (
+SELECT text_id, rank::INTEGER AS rank, neighbor_id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY text_id ORDER BY distance, neighbor_id) AS rank FROM d
 ) WHERE rank <= 12

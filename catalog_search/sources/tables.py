@@ -75,6 +75,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was completed, not stopped halfway."""
+    fs, hpath = _fs_path(spark, os.path.join(pattern, "_SUCCESS"))
+    return [str(s.getPath().getParent().toString()) for s in fs.globStatus(hpath) or []]
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

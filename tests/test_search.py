@@ -123,8 +123,9 @@ def test_identical_questions_share_one_search_but_keep_their_own_k(spark):
     assert [t for _, t in sorted(per_ask[4])] == [2, 3]
 
 
-def test_result_counts_above_the_bound_are_an_error(spark):
+def test_a_very_large_top_k_is_answered_in_full(spark):
     texts, vecs = _store(spark)
-    asks = spark.createDataFrame([(1, "q", 5, "m", [1.0, 0.0])], ASKS)
-    with pytest.raises(ValueError):
-        srch.knn(asks, vecs, texts, max_k=3).collect()
+    asks = spark.createDataFrame([(1, "q", 5000, "m", [1.0, 0.0]), (2, "q", 1, "m", [1.0, 0.0])], ASKS)
+    found = srch.knn(asks, vecs, texts).groupBy("ask_id").count().collect()
+    everything = srch.search_candidates(vecs.where("model = 'm'"), texts, "l2").select("text_id").distinct().count()
+    assert {r.ask_id: r["count"] for r in found} == {1: everything, 2: 1}
