@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from catalog_search.functions.embedding import HashedTokenEmbedder
 from catalog_search.operators.sequence import number_rows
-from catalog_search.sources.payloads import (element_fields, item_problem, payload_elements,
-                                             payload_status, read_items)
+from catalog_search.sources.payloads import elements, item_problem, item_rows, parsed, payload_status, rejection
 from catalog_search.sources.store import Store, max_text_id, write_texts, write_vectors
 from catalog_search.sources.tables import ITEM_FIELDS, materialize
 
 
 def read_ingest_payloads(payloads: DataFrame) -> DataFrame:
     """One row per object element of each well-formed items array (payloads sent twice read twice)."""
-    return read_items(payloads)
+    return item_rows(elements(parsed(payloads)).where("item.is_object"))
 
 
 def payload_rejections(payloads: DataFrame) -> DataFrame:
@@ -31,9 +30,8 @@ def payload_rejections(payloads: DataFrame) -> DataFrame:
 
 def validate_items(payloads: DataFrame) -> DataFrame:
     """Every element of every items array, with ``valid`` and the first failing ``reason``."""
-    reason = item_problem(F.col("el"))
-    return (payload_elements(payloads)
-            .select("payload_id", "item_no", reason.alias("reason"))
+    return (elements(parsed(payloads))
+            .select("payload_id", "item_no", item_problem(F.col("item")).alias("reason"))
             .select("payload_id", "item_no", F.col("reason").isNull().alias("valid"), "reason"))
 
 
@@ -45,9 +43,7 @@ def ingest_summary(payloads: DataFrame) -> DataFrame:
 
 def accepted_items(payloads: DataFrame) -> DataFrame:
     """Items of accepted payloads (all elements of an accepted payload are valid objects)."""
-    ok = payload_status(payloads).filter(F.col("reason").isNull()).select("payload_id")
-    return (payload_elements(payloads.join(ok, "payload_id", "left_semi"))
-            .select("payload_id", "item_no", *element_fields(F.col("el"))))
+    return item_rows(elements(parsed(payloads).where(rejection().isNull())))
 
 
 def assign_text_ids(items: DataFrame, stored_texts: DataFrame | None = None, start_after: int | None = None) -> DataFrame:
@@ -57,11 +53,20 @@ def assign_text_ids(items: DataFrame, stored_texts: DataFrame | None = None, sta
     return number_rows(items, ["payload_id", "item_no"], start_after, out_col="text_id")
 
 
-def duplicate_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads whose exact body was already received under a smaller payload_id."""
-    first = payloads.groupBy("body").agg(F.min("payload_id").alias("first_payload_id"))
-    return (payloads.join(first, "body")
-            .filter(F.col("payload_id") > F.col("first_payload_id"))
+def duplicate_payloads(payloads: DataFrame, spread: int = 16) -> DataFrame:
+    """Payloads whose exact body was already received under a smaller payload_id.
+
+    Bodies are compared by digest, so no body text is shuffled.  The copies of
+    one body are spread over ``spread`` tasks, since some (``{}``) recur often.
+    """
+    bodies = payloads.where("body IS NOT NULL").select("payload_id", F.sha2("body", 256).alias("digest"))
+    first = (bodies.groupBy("digest").agg(F.min("payload_id").alias("first_payload_id"),
+                                          F.max("payload_id").alias("last"))
+             .where("first_payload_id < last")
+             .select("digest", "first_payload_id", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part")))
+    return (bodies.withColumn("part", F.pmod(F.xxhash64("payload_id"), F.lit(spread)).cast("int"))
+            .join(first, ["digest", "part"])
+            .where("payload_id > first_payload_id")
             .select("payload_id", "first_payload_id"))
 
 

@@ -9,10 +9,10 @@ top-k cut, so only k rows per question carry item fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_search.functions.vectors import all_finite, norm
+from catalog_search.functions.vectors import all_finite, cosine_distance, l2_distance, norm
 from catalog_search.operators.knn_kernel import blocked_topk
 from catalog_search.sources.tables import HIT_FIELDS
 
@@ -88,11 +88,32 @@ def with_hit_fields(hits: DataFrame, texts: DataFrame) -> DataFrame:
     return hits.join(texts.select("text_id", *HIT_FIELDS), "text_id")
 
 
+def knn_one(asks: DataFrame, vectors: DataFrame, texts: DataFrame, ask_id: int, metric: str = "l2",
+            default_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The rows of ``knn`` for one ask_id.
+
+    Stored vectors stay where they are read: each is compared with the
+    question's own, and only text keys and distances are shuffled.
+    """
+    one = answerable_questions(asks.filter(F.col("ask_id") == F.lit(ask_id)), default_k).filter(F.col("k") > 0).first()
+    if one is None:
+        return vectors.sparkSession.createDataFrame([], "ask_id bigint, rank int, text_id bigint, distance double")
+    question = F.lit(one["embedding"]).cast("array<float>")
+    emb = F.col("embedding")
+    distance = cosine_distance(emb, question) if metric == "cosine" else l2_distance(emb, question)
+    near = (vectors.filter((F.col("model") == one["model"]) & (F.size(emb) == len(one["embedding"])) & all_finite(emb))
+            .select("text_id", distance.alias("distance")).filter(F.col("distance").isNotNull())
+            .groupBy("text_id").agg(F.min("distance").alias("distance"))
+            .join(texts.select("text_id"), "text_id", "left_semi")
+            .orderBy("distance", "text_id").limit(one["k"]))
+    rank = F.row_number().over(Window.orderBy("distance", "text_id"))  # k rows
+    return near.select(F.lit(ask_id).cast("bigint").alias("ask_id"), rank.alias("rank"), "text_id", "distance")
+
+
 def knn_single(asks: DataFrame, vectors: DataFrame, texts: DataFrame, ask_id: int, metric: str = "l2",
                default_k: int = DEFAULT_TOP_K) -> DataFrame:
     """The one-request search: ``rank, text_id, distance`` and the hit fields for one ask_id."""
-    one = asks.filter(F.col("ask_id") == F.lit(ask_id))
-    hits = knn(one, vectors, texts, metric, default_k, n_queries=1)
+    hits = knn_one(asks, vectors, texts, ask_id, metric, default_k)
     return with_hit_fields(hits, texts).select("rank", "text_id", "distance", *HIT_FIELDS)
 
 

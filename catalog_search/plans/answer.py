@@ -82,7 +82,7 @@ def answer_one_question(spark: SparkSession, data_dir: str, ask_id: int | None =
     if ask_id is None:
         ask_id = first_answerable_ask(asks)
     one = asks.filter(F.col("ask_id") == F.lit(ask_id))
-    hits = srch.knn(one, vectors, texts, "l2", n_queries=1)
+    hits = srch.knn_one(one, vectors, texts, ask_id)
     return ans.answer(one, hits, texts, generator)
 
 

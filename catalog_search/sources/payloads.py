@@ -1,101 +1,126 @@
 """Reading ingest request bodies: ``{"items": [item, ...]}`` as JSON text.
 
-Bodies are parsed into Spark's VARIANT type, which keeps each JSON value's
-own type, so a string can be told from a number or an object without any
-Python code.  A body that is not valid JSON parses to null.
+Each body is parsed once, inside the tasks, by a parser that accepts exactly
+the valid JSON texts, whatever their size, and keeps numbers as written.  All
+checks on the parsed items are column expressions.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_search.sources.tables import ITEM_FIELDS
+from catalog_search.workers import ensure_importable
 
 REQUIRED_FIELDS = ("obj_type", "description")
 
+_FLAGS = ("is_object", "mistyped")
+BODY_TYPE = (f"struct<valid: boolean, items: array<struct<{', '.join(f'{f}: boolean' for f in _FLAGS)}, "
+             f"{', '.join(f'{f}: string' for f in ITEM_FIELDS)}>>>")
+_ARROW_BODY = pa.struct([("valid", pa.bool_()), ("items", pa.list_(pa.struct(
+    [(f, pa.bool_()) for f in _FLAGS] + [(f, pa.string()) for f in ITEM_FIELDS])))])
+
+
+class Number(str):
+    """A JSON number as written."""
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
 
-def parsed(body: Column) -> Column:
-    """VARIANT of the body; null for malformed JSON."""
-    return F.try_parse_json(body)
 
+#: Objects become tuples of (name, value), so that order and repeated names survive.
+_DECODER = json.JSONDecoder(object_pairs_hook=tuple, parse_int=Number, parse_float=Number, parse_constant=_not_json)
 
-def items_array(v: Column) -> Column:
-    """``array<variant>`` of the 'items' member; null unless the body is an object with an items array."""
-    return F.try_variant_get(v, "$.items", "array<variant>")
 
+def compact(value) -> str:
+    """A decoded value as JSON text without white space."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, tuple):
+        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
-def is_object(el: Column) -> Column:
-    return F.try_variant_get(el, "$", "map<string,variant>").isNotNull()
 
+def _item(element) -> dict:
+    if not isinstance(element, tuple):
+        return {"is_object": False, "mistyped": False}
+    item = {"is_object": True, "mistyped": False}
+    members = dict(element)
+    for field in ITEM_FIELDS:
+        value = members.get(field)
+        if value is not None:
+            if not isinstance(value, str) or isinstance(value, Number):
+                item["mistyped"] = True
+                value = compact(value)
+            item[field] = value.encode("utf-8", "replace").decode()  # escapes can name half a surrogate pair
+    return item
 
-def field_value(el: Column, field: str) -> Column:
-    """The field as text: strings decoded, other JSON values as compact JSON text, null if absent or null."""
-    return F.try_variant_get(el, f"$.{field}", "string")
 
+def parse_body(body: str | None) -> dict:
+    """Whether a body is valid JSON, and its items (None unless it is an object with an items array)."""
+    try:
+        value = _DECODER.decode(body or "")
+    except (ValueError, RecursionError):
+        return {"valid": False, "items": None}
+    items = dict(value).get("items") if isinstance(value, tuple) else None
+    return {"valid": True, "items": [_item(x) for x in items] if isinstance(items, list) else None}
 
-def field_present(el: Column, field: str) -> Column:
-    """True when the field exists with a non-null JSON value."""
-    v = F.variant_get(el, f"$.{field}", "variant")
-    return F.coalesce(v.isNotNull() & ~F.is_variant_null(v), F.lit(False))
 
+def _parse_bodies(bodies: pa.Array) -> pa.Array:
+    return pa.array([parse_body(b) for b in bodies.to_pylist()], _ARROW_BODY)
 
-def field_is_string(el: Column, field: str) -> Column:
-    v = F.variant_get(el, f"$.{field}", "variant")
-    return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 
+def parsed(payloads: DataFrame) -> DataFrame:
+    """``payload_id, valid, items`` of each request.  A null body is not valid JSON."""
+    ensure_importable(payloads.sparkSession)
+    parse = F.arrow_udf(_parse_bodies, BODY_TYPE)
+    return payloads.select("payload_id", parse("body").alias("parsed")).select("payload_id", "parsed.*")
 
-def item_problem(el: Column) -> Column:
+
+def item_problem(item: Column) -> Column:
     """First reason an element cannot be stored, null when it can.
 
     'missing_obj_type' and 'missing_description' for an absent or null
     required field (an element that is not an object lacks both);
     'not_a_string' when any item field holds a non-null non-string value.
     """
-    obj = is_object(el)
-    wrong_type = F.lit(False)
-    for f in ITEM_FIELDS:
-        wrong_type = wrong_type | (field_present(el, f) & ~field_is_string(el, f))
-    return (F.when(~obj | ~field_present(el, "obj_type"), F.lit("missing_obj_type"))
-            .when(~field_present(el, "description"), F.lit("missing_description"))
-            .when(wrong_type, F.lit("not_a_string")))
+    missing = F.coalesce(*[F.when(item[f].isNull(), F.lit(f"missing_{f}")) for f in REQUIRED_FIELDS])
+    return F.coalesce(missing, F.when(item["mistyped"], F.lit("not_a_string")))
 
 
-def payload_status(payloads: DataFrame) -> DataFrame:
-    """Per payload: ``reason`` it is rejected whole (null if accepted) and ``n_items``.
+def rejection() -> Column:
+    """Why a ``parsed`` body is rejected whole, null if it is accepted.
 
-    Reasons, first that applies: 'malformed_json', 'no_items_list' (not an
-    object with an items array), 'bad_item' (some element cannot be stored).
-    ``n_items`` is the items array's length for accepted payloads, else 0.
+    The first that applies: 'malformed_json', 'no_items_list' (not an object
+    with an items array), 'bad_item' (some element cannot be stored).
     """
-    v = parsed(F.col("body"))
-    arr = items_array(v)
-    bad = F.exists(arr, lambda el: item_problem(el).isNotNull())
-    reason = (F.when(v.isNull(), F.lit("malformed_json"))
-              .when(arr.isNull(), F.lit("no_items_list"))
-              .when(bad, F.lit("bad_item")))
-    return (payloads.select("payload_id", reason.alias("reason"), F.size(arr).alias("_n"))
-            .select("payload_id", "reason",
-                    F.when(F.col("reason").isNull(), F.col("_n")).otherwise(F.lit(0)).cast("int").alias("n_items")))
+    return (F.when(~F.col("valid"), F.lit("malformed_json"))
+            .when(F.col("items").isNull(), F.lit("no_items_list"))
+            .when(F.exists("items", lambda x: item_problem(x).isNotNull()), F.lit("bad_item")))
 
 
-def payload_elements(payloads: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of each items array: ``payload_id, item_no, el`` (plus ``keep`` columns)."""
-    return (payloads.select("payload_id", *keep, items_array(parsed(F.col("body"))).alias("_items"))
-            .select("payload_id", *keep, F.posexplode("_items").alias("_pos", "el"))
-            .select("payload_id", (F.col("_pos") + 1).cast("int").alias("item_no"), *keep, "el"))
-
+def payload_status(payloads: DataFrame) -> DataFrame:
+    """Per payload: ``reason`` it is rejected whole, and ``n_items`` (0 if rejected)."""
+    return parsed(payloads).select("payload_id", rejection().alias("reason"), "items").select(
+        "payload_id", "reason", F.when(F.col("reason").isNull(), F.size("items")).otherwise(0).alias("n_items"))
 
-def element_fields(el: Column) -> list[Column]:
-    return [field_value(el, f).alias(f) for f in ITEM_FIELDS]
 
+def elements(bodies: DataFrame) -> DataFrame:
+    """One row per element of each items array of ``parsed`` bodies: ``payload_id, item_no, item``."""
+    return bodies.select("payload_id", F.posexplode("items").alias("pos", "item")).select(
+        "payload_id", (F.col("pos") + 1).alias("item_no"), "item")
 
-def read_items(payloads: DataFrame) -> DataFrame:
-    """Items of well-formed bodies: ``payload_id, item_no`` and the eight fields (objects only)."""
-    return (payload_elements(payloads)
-            .filter(is_object(F.col("el")))
-            .select("payload_id", "item_no", *element_fields(F.col("el"))))
 
+def item_rows(items: DataFrame) -> DataFrame:
+    """``elements`` with the eight item fields as columns."""
+    return items.select("payload_id", "item_no", *[F.col(f"item.{f}") for f in ITEM_FIELDS])
 
 
 def read_payload_files(spark, path: str, id_field: str = "batch_no") -> DataFrame:

@@ -47,6 +47,31 @@ def test_read_and_validate(spark):
     assert v[(8, 1)] == "missing_obj_type" and v[(8, 2)] == "missing_obj_type"
 
 
+def test_only_valid_json_is_accepted(spark):
+    item = '{"obj_type": "table", "description": "d"}'
+    large = json.dumps({"items": [{"obj_type": "table", "description": "d" * 20_000_000}]})
+    bodies = ['{"items": []} trailing', '{"items": []}}', '{"items": [NaN]}', "", None,
+              '{"items": [%s], "items": [%s, %s]}' % (item, item, item), large]
+    p = spark.createDataFrame(list(enumerate(bodies)), "payload_id bigint, body string")
+    assert {r.payload_id: r.reason for r in ing.payload_rejections(p).collect()} == dict.fromkeys(
+        range(5), "malformed_json")
+    stored = ing.accepted_items(p).select("payload_id", F.char_length("description").alias("n")).collect()
+    assert sorted(map(tuple, stored)) == [(5, 1), (5, 1), (6, 20_000_000)]
+
+
+def test_other_values_keep_their_own_text(spark):
+    values = ["1.0", "1" * 50, '{"b":1,"a":[2e3,null,"\u00fc"]}', "true", '{"a":1,"a":2}']
+    body = '{"items": [%s]}' % ", ".join('{"description": %s}' % v.replace(",", " , ") for v in values)
+    p = spark.createDataFrame([(1, body)], "payload_id bigint, body string")
+    assert [r.description for r in ing.read_ingest_payloads(p).orderBy("item_no").collect()] == values
+
+
+def test_repeated_bodies(spark):
+    bodies = ["{}", "a", "{}", None, "A", "{}", None, "a "]
+    p = spark.createDataFrame(list(enumerate(bodies)), "payload_id bigint, body string")
+    assert sorted(map(tuple, ing.duplicate_payloads(p).collect())) == [(2, 0), (5, 0)]
+
+
 def test_summary_and_keys(spark):
     p = _payloads(spark)
     s = {r.payload_id: (r.ok, r["count"]) for r in ing.ingest_summary(p).collect()}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from catalog_search.operators import answer as ans
 from catalog_search.operators import search as srch
 from catalog_search.operators.knn_kernel import blocked_topk
+from catalog_search.operators.search import knn, knn_one
+from catalog_search.plans.search import first_answerable_ask
 
 ASKS = "ask_id bigint, question string, top_k int, model string, embedding array<float>"
 TEXTS = "text_id bigint, obj_type string, catalog string, namespace string, table_name string, column_name string, data_type string, description string, source_ref string"
@@ -129,3 +131,13 @@ def test_a_very_large_top_k_is_answered_in_full(spark):
     found = srch.knn(asks, vecs, texts).groupBy("ask_id").count().collect()
     everything = srch.search_candidates(vecs.where("model = 'm'"), texts, "l2").select("text_id").distinct().count()
     assert {r.ask_id: r["count"] for r in found} == {1: everything, 2: 1}
+
+
+def test_one_question_gets_its_rows_of_the_batch(spark, small_dir):
+    asks, vectors, texts = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("asks", "item_vectors", "item_texts"))
+    ask_id = first_answerable_ask(asks)
+    for metric in ("l2", "cosine"):
+        rows = lambda df: [(r["rank"], r.text_id, round(r.distance, 9)) for r in df.orderBy("rank").collect()]
+        one = knn_one(asks, vectors, texts, ask_id, metric)
+        assert rows(one) == rows(knn(asks, vectors, texts, metric).where(F.col("ask_id") == ask_id))
+    assert knn_one(asks, vectors, texts, -1).count() == 0
