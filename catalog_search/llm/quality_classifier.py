@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from catalog_search.llm.columns import words
 from catalog_search.sources.tables import new_output_dir
 
-TEXT_FEATURES, PAGE_FEATURES = 2**18, 2**10
+TEXT_FEATURES, PAGE_FEATURES = 2**16, 2**10
 #: Bounds of the samples that the classifiers are fitted on.
 MAX_LABELLED, MAX_UNLABELLED = 10_000, 10_000
+#: Files that the training sample is spread over.
+FIT_TASKS = 4
 HELD_OUT = 5  # every fifth labelled document calibrates the scores
 VIEWS = ("text", "page")
 
@@ -40,8 +42,9 @@ def features(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "version", "text_x", "page_x")
 
 
-def _fit(rows: DataFrame, x: str, label: str, reg: float = 0.01) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=x, labelCol=label, regParam=reg, maxIter=25,
+def _fit(rows: DataFrame, x: str, label: str, reg: float = 0.002) -> LogisticRegressionModel:
+    """Logistic regression with an L1 penalty: a few telling words count, the many chance ones do not."""
+    return LogisticRegression(featuresCol=x, labelCol=label, regParam=reg, elasticNetParam=1.0, maxIter=20,
                               rawPredictionCol="raw", probabilityCol="p", predictionCol="class").fit(rows)
 
 
@@ -81,7 +84,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, rounds: int = 2, confide
     rows = docs.select("doc_id", "text", "lang", "source").join(chosen, "doc_id")
     labelled = rows.select("doc_id", "label").distinct()
     features(rows).join(F.broadcast(labelled), "doc_id").withColumn(
-        "held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(HELD_OUT)) == 0).write.parquet(path)
+        "held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(HELD_OUT)) == 0).repartition(
+        FIT_TASKS, "doc_id").write.parquet(path)
     pool = spark.read.parquet(path)
     scored = features(docs)
     if pool.where("label IS NOT NULL").groupBy("held_out").agg(F.count_distinct("label").alias("n")).where(
