@@ -23,16 +23,17 @@ VIEWS = ("text", "page")
 def features(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` and the two views as sparse vectors.
 
-    The text view hashes lower-case words and word shapes (runs of capitals,
-    small letters and digits).  The page view hashes language, source, length
-    and line structure.
+    The text view hashes lower-case words without punctuation, and word shapes
+    (runs of capitals, small letters and digits).  The page view hashes
+    language, source, length and line structure.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"\p{Ll}+", "a"), r"\d+", "0")
+    plain = F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     lines = F.size(F.split(text, "\n"))
     bucket = lambda x: F.floor(F.log2(1 + x)).cast("string")
     d = docs.select("doc_id", F.xxhash64("text").alias("version"),
-                    F.concat(words(F.lower(text)), words(shape)).alias("words"),
+                    F.concat(words(plain), words(shape)).alias("words"),
                     F.col("lang").alias("page_lang"), F.col("source").alias("page_source"),
                     bucket(F.char_length(text)).alias("page_chars"), bucket(lines).alias("page_lines"),
                     bucket(F.char_length(text) / lines).alias("page_line_chars"))
