@@ -157,18 +157,23 @@ def _table_items_from(described: DataFrame, comments: DataFrame) -> DataFrame:
                     F.lit("describe_extended").alias("source_ref")))
 
 
-def _column_items_from(described: DataFrame, rows: DataFrame) -> DataFrame:
+def _named_columns(described: DataFrame, rows: DataFrame) -> DataFrame:
+    """Named schema rows of the described tables, with name, type and comment trimmed (null becomes empty)."""
     name = blank_to_empty("col_name")
-    dtype = blank_to_empty("data_type")
-    cmt = blank_to_empty("comment")
-    desc = F.when(cmt != "", cmt).otherwise(F.concat(name, F.lit(" sütunu, tipi: "), dtype))
     return (rows.join(described.select("table_id", "catalog", "namespace", "table_name", "schema_end"), "table_id")
             .filter(F.col("schema_end").isNull() | (F.col("row_no") < F.col("schema_end")))
             .filter(name != "")
-            .select("table_id", F.col("row_no").cast("int").alias("ordinal"),
-                    F.lit("column").alias("obj_type"), "catalog", "namespace", "table_name",
-                    name.alias("column_name"), dtype.alias("data_type"), desc.alias("description"),
-                    F.lit("describe").alias("source_ref")))
+            .select("table_id", F.col("row_no").cast("int").alias("ordinal"), "catalog", "namespace", "table_name",
+                    name.alias("column_name"), blank_to_empty("data_type").alias("data_type"),
+                    blank_to_empty("comment").alias("comment")))
+
+
+def _column_items_from(described: DataFrame, rows: DataFrame) -> DataFrame:
+    desc = F.when(F.col("comment") != "", F.col("comment")).otherwise(
+        F.concat("column_name", F.lit(" sütunu, tipi: "), "data_type"))
+    return _named_columns(described, rows).select(
+        "table_id", "ordinal", F.lit("column").alias("obj_type"), "catalog", "namespace", "table_name",
+        "column_name", "data_type", desc.alias("description"), F.lit("describe").alias("source_ref"))
 
 
 def table_items(tables: DataFrame, namespaces: DataFrame, rows: DataFrame, catalog: str = "bank") -> DataFrame:
@@ -183,6 +188,24 @@ def column_items(tables: DataFrame, namespaces: DataFrame, rows: DataFrame, cata
     return _column_items_from(described, rows)
 
 
+def suggest_column_comments(tables: DataFrame, namespaces: DataFrame, rows: DataFrame,
+                            catalog: str = "bank") -> DataFrame:
+    """For each uncommented column, the comment that most columns of the same name and type carry.
+
+    Ties go to the first comment in code-point order.  Without any such
+    comment the suggestion is null and ``n_columns`` 0.
+    """
+    _, described, _ = crawl_scope(tables, namespaces, rows, catalog)
+    columns = _named_columns(described, rows)
+    same = ["column_name", "data_type"]
+    used = columns.filter("comment != ''").groupBy(*same, "comment").agg(F.count("*").alias("n"))
+    # Written out first: both sides of the join are then plain shuffles, which Spark can split at a common name.
+    best = materialize(used.groupBy(*same).agg(F.min(F.struct((-F.col("n")).alias("n"), "comment")).alias("best")))
+    return columns.filter("comment = ''").join(best, same, "left").select(
+        "table_id", "ordinal", "catalog", "namespace", "table_name", *same,
+        F.col("best.comment").alias("suggestion"), F.coalesce(-F.col("best.n"), F.lit(0)).alias("n_columns"))
+
+
 def extract_items(tables: DataFrame, namespaces: DataFrame, rows: DataFrame, catalog: str = "bank") -> DataFrame:
     """Table and column items of a whole catalog; ordinal 0 marks the table's own item."""
     _, described, bounds = crawl_scope(tables, namespaces, rows, catalog)

@@ -143,6 +143,44 @@ def purge_dropped_tables(texts: DataFrame, vectors: DataFrame, tables: DataFrame
     return report
 
 
+def stale_vectors(vectors: DataFrame, texts: DataFrame, origins: DataFrame, edits: DataFrame) -> DataFrame:
+    """Vectors (text_id, model) made from another description than the text has now, with ``embedded_at``.
+
+    The first edit after a text was embedded tells what its vectors were made
+    from.  Edits undone since, or of other fields, leave a vector up to date.
+    """
+    embedded = origins.select("text_id", "embedded_at")
+    # A text edited over and over is reduced in parts before its edits meet.
+    later = (edits.join(embedded, "text_id").filter(F.col("edited_at") > F.col("embedded_at"))
+             .withColumn("part", F.pmod("edit_id", F.lit(64))).repartition("text_id", "part"))
+    first = F.min(F.struct("edited_at", "edit_id", "old_description", "embedded_at"))
+    source = (later.groupBy("text_id", "part").agg(first.alias("e"))
+              .groupBy("text_id").agg(F.min("e").alias("e")))
+    stale = (source.join(texts.select("text_id", "description"), "text_id")
+             .filter(~F.col("e.old_description").eqNullSafe(F.col("description")))
+             .select("text_id", F.col("e.embedded_at").alias("embedded_at")))
+    return (vectors.select("text_id", "model").join(stale, "text_id").distinct()
+            .select("text_id", "model", "embedded_at"))
+
+
+def undo_requests(texts: DataFrame, vectors: DataFrame, origins: DataFrame, producer: str, since: str):
+    """What the ingest requests of ``producer`` stored at or after ``since`` (UTC).
+
+    Returns ``(report, text_ids)``: one row per request with the numbers of
+    texts and vectors still stored, and the keys to delete.
+    """
+    late = (F.col("producer") == F.lit(producer)) & (F.col("stored_at") >= F.lit(since).cast(
+        origins.schema["stored_at"].dataType))
+    requests = origins.filter(late).select("request_id").distinct()
+    gone = origins.join(requests, "request_id", "left_semi").select("request_id", "text_id").distinct()
+    n_texts = texts.groupBy("text_id").agg(F.count("*").alias("n_texts"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    report = (gone.join(n_texts, "text_id", "left").join(vector_counts(vectors), "text_id", "left")
+              .groupBy("request_id").agg(total("n_texts").alias("texts_deleted"),
+                                         total("n_vectors").alias("vectors_deleted")))
+    return report, gone.select("text_id")
+
+
 def store_stats(texts: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per exact obj_type: texts, texts with any vector row, distinct non-null descriptions."""
     has_vec = vectors.select("text_id").distinct().withColumn("_v", F.lit(1))

@@ -11,7 +11,7 @@ from catalog_search.functions.render import DEFAULT_INSTRUCTIONS, NO_MATCH_TEXT,
 from catalog_search.operators import answer as ans
 from catalog_search.operators import search as srch
 from catalog_search.plans.search import first_answerable_ask
-from catalog_search.sources.tables import new_output_dir, read_table
+from catalog_search.sources.tables import materialize, new_output_dir, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -76,6 +76,18 @@ def answer_questions(spark: SparkSession, data_dir: str, generator=None, out_dir
     return spark.read.parquet(out)
 
 
+def hot_questions(spark: SparkSession, data_dir: str, model: str = "vecmodel-m64", generator=None) -> DataFrame:
+    """Every question text by how often it is asked, with an answer and its tables, to cache answers."""
+    asks, vectors, texts = _inputs(spark, data_dir)
+    ranked = materialize(ans.question_counts(asks, model))
+    chosen = asks.join(ranked.select("ask_id"), "ask_id", "left_semi").withColumn("top_k", F.lit(srch.DEFAULT_TOP_K))
+    answers = ans.answer(chosen, srch.knn(chosen, vectors, texts, "l2"), texts, generator).select(
+        "ask_id", "answer", ans.hit_tables("references").alias("hit_tables"))
+    return ranked.join(answers, "ask_id", "left").select(
+        "rank", "question", "n_asks", "ask_id", "answer",
+        F.coalesce("hit_tables", F.array().cast("array<string>")).alias("hit_tables"))
+
+
 def answer_one_question(spark: SparkSession, data_dir: str, ask_id: int | None = None, generator=None) -> DataFrame:
     """The single-request path for ``ask_id`` (default: the first answerable ask)."""
     asks, vectors, texts = _inputs(spark, data_dir)

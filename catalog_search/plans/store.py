@@ -88,6 +88,23 @@ def purge_dropped_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return report
 
 
+def stale_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors whose text has changed since they were made, to embed only these again."""
+    texts, vectors = _store(spark, data_dir)
+    return so.stale_vectors(vectors, texts, read_table(spark, data_dir, "text_origins"),
+                            read_table(spark, data_dir, "text_edits"))
+
+
+def undo_ingest(spark: SparkSession, data_dir: str, producer: str = "extract-metadata",
+                since: str = "2026-07-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Delete all that one producer's requests have stored since a time (UTC); the rest goes to ``out_dir``."""
+    texts, vectors = _store(spark, data_dir)
+    report, gone = so.undo_requests(texts, vectors, read_table(spark, data_dir, "text_origins"), producer, since)
+    report = materialize(report)
+    so.delete_texts(texts, vectors, gone, _target(spark, out_dir, "undo"))
+    return report
+
+
 def backfill_missing_vectors(spark: SparkSession, data_dir: str, model: str = SEARCH_MODEL,
                              dims: int = SEARCH_DIMS, embedder=None, out_dir: str | None = None) -> DataFrame:
     """New vectors of ``model`` for every text search under it cannot return.
