@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_search.llm.components import connected_components
@@ -24,6 +24,8 @@ BANDS, BAND_ROWS = 56, 5
 MIN_SHARED = 3
 #: Shingles that one task compares at a time; larger groups are split.
 GROUP_SHINGLES = 3_000_000
+#: Shingles that a set counts for besides its own, so that many short sets are split too.
+SET_SHINGLES = 100
 BATCH_BYTES = 4_000_000
 
 
@@ -82,9 +84,16 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linker(percent: int) -> Callable:
     def link(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        part = group.column("part").to_numpy()
         keys = group.column("set").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
-        links = similar_links(sets, group.column("known").to_numpy(), percent)
+        if group.column("low")[0] == group.column("high")[0]:
+            links = similar_links(sets, percent=percent)
+        elif part[0] == part[-1]:
+            links = []
+        else:
+            links = similar_links(sets, int(np.searchsorted(part, part[-1])), percent)
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()),
                          "b": pa.array([keys[j] for _, j in links], pa.int64())})
 
@@ -110,36 +119,24 @@ def _neighbours(sets: DataFrame) -> DataFrame:
             .select(F.col("set").alias("a"), F.col("leader").alias("b")))
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within each block.  ``members``: block, set, shingles.
+def _tasks(members: DataFrame) -> DataFrame:
+    """Deal the sets of each block to tasks, named by ``block``, ``low`` and ``high``.
 
-    A block beyond ``GROUP_SHINGLES`` is split into parts.  Its first sets go to
-    every part; what is then connected to its largest component needs no more
-    work, and the rest is compared with every part.
+    A block beyond ``GROUP_SHINGLES`` is split into parts of half that size.
+    Each task compares two parts with each other, or one within itself.
     """
-    size = F.octet_length("shingles") / 8
-    blocks = members.groupBy("block").agg(F.ceil(F.sum(size) / GROUP_SHINGLES).cast("int").alias("parts"))
-    members = members.join(blocks, "block").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
-    compare = lambda rows: rows.select("block", "part", "set", "shingles", "known").groupBy("block", "part").applyInArrow(
-        _linker(percent), "a bigint, b bigint")
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    large = members.where("parts > 1")
-    pivots = (large.select("block", "set").withColumn("n", F.row_number().over(
-        Window.partitionBy("block").orderBy("set"))).where("n <= 8").select("set"))
-    guests = large.join(pivots, "set", "left_semi").withColumn("to", F.explode(everywhere)).where("to != part")
-    first = members.unionByName(guests.drop("part").withColumnRenamed("to", "part"))
-    links = _stored(compare(first.withColumn("known", F.col("set"))), "set-links")
-    if large.isEmpty():
-        return links
-    roots = _stored(connected_components(links), "set-roots")
-    large = large.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "known", F.coalesce("root", "set"))
-    sizes = large.groupBy("block", "known").count()
-    main = sizes.groupBy("block").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
-    large = large.join(main, "block").drop("root")
-    rest = large.where("known != main").withColumn("to", F.explode(everywhere)).where("to != part")
-    second = large.unionByName(rest.drop("part").withColumnRenamed("to", "part"))
-    return links.union(compare(second))
+    size = F.sum(F.octet_length("shingles") / 8 + SET_SHINGLES)
+    parts = F.when(size <= GROUP_SHINGLES, 1).otherwise(F.ceil(2 * size / GROUP_SHINGLES)).cast("int")
+    dealt = (members.join(members.groupBy("block").agg(parts.alias("parts")), "block")
+             .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return dealt.select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                        "part", "set", "shingles")
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links within each block.  ``members``: block, set, shingles."""
+    return _tasks(members).groupBy("block", "low", "high").applyInArrow(_linker(percent), "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -34,45 +34,50 @@ class PrefixTree:
                 waiting += [(lo + a, lo + b, end, children) for a, b in zip(edges, edges[1:])]
 
 
-def similar_links(sets: list[np.ndarray], known: np.ndarray, percent: int = 80) -> list[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], split: int = 0, percent: int = 80) -> list[tuple[int, int]]:
     """Links that join all sets connected by a Jaccard similarity of ``percent`` or more.
 
-    ``known`` labels sets that are already connected.  Each set walks the tree
-    and carries its overlap with the path so far, so sets with a common
-    beginning share that work.  It leaves a branch when even a full match of
-    the remaining length cannot reach the threshold, or when the branch holds
-    only sets of its own component.
+    With ``split``, only pairs of one set before that position and one from it
+    on are compared.  The sets must differ.  All sets walk the tree together
+    and carry their overlaps with the path so far, so common beginnings are
+    counted once.  A set leaves a branch when even a full match of the
+    remaining length cannot reach the threshold.
     """
-    if len(sets) < 2:
-        return []
+    links: list[tuple[int, int]] = []
+    if len(sets) < 2 or split == len(sets):
+        return links
     values, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     place = np.empty(len(values), np.int64)
     place[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    parts = np.split(place[ranks], np.cumsum([len(s) for s in sets])[:-1])
-    tree = PrefixTree([np.sort(p) for p in parts])
-    labels = np.unique(known, return_inverse=True)[1][tree.order]
-    member = np.zeros(len(values), bool)
-    links = []
-    for q, query in enumerate(tree.sets):
-        if (labels == labels[q]).all():
-            break
-        member[query] = True
-        n = len(query)
-        waiting = [(0, 0)]
-        while waiting:
-            k, overlap = waiting.pop()
-            lo, hi, end, ranks, least, most, children = tree.nodes[k]
-            if (labels[lo:hi] == labels[q]).all():
-                continue
-            if len(ranks):
-                overlap += int(np.count_nonzero(member[ranks]))
-            left = n - int(np.searchsorted(query, ranks[-1], "right")) if len(ranks) else n - overlap
-            if (100 + percent) * (overlap + min(left, most - end)) < percent * (n + least):
-                continue
-            if hi - lo == 1:
-                links.append((tree.order[q], tree.order[lo]))
-                labels[labels == labels[lo]] = labels[q]
-            else:
-                waiting += [(c, overlap) for c in children]
-        member[query] = False
+    parts = [np.sort(p) for p in np.split(place[ranks], np.cumsum([len(s) for s in sets])[:-1])]
+    tree = PrefixTree(parts[split:])
+    n = split or len(sets)
+    sizes = np.array([len(p) for p in parts[:n]])
+    begins = np.cumsum(sizes) - sizes
+    held, owners = np.concatenate(parts[:n]), np.repeat(np.arange(n), sizes)
+    places = owners * len(values) + held
+    by_rank = np.argsort(held, kind="stable")
+    edges = np.searchsorted(held[by_rank], np.arange(len(values) + 1))
+    owners = owners[by_rank]
+    labels = np.arange(len(sets))
+    waiting = [(0, np.arange(n), np.zeros(n, np.int64))]
+    while waiting:
+        k, active, overlap = waiting.pop()
+        lo, hi, end, ranks, least, most, children = tree.nodes[k]
+        left = sizes[active] - overlap
+        if len(ranks):
+            found = np.concatenate([owners[a:b] for a, b in zip(edges[ranks].tolist(), edges[ranks + 1].tolist())])
+            overlap = overlap + np.bincount(found, minlength=n)[active]
+            left = sizes[active] + begins[active] - np.searchsorted(places, active * len(values) + ranks[-1], "right")
+        fits = (100 + percent) * (overlap + np.minimum(left, most - end)) >= percent * (sizes[active] + least)
+        active, overlap = active[fits], overlap[fits]
+        if hi - lo > 1:
+            if len(active):
+                waiting += [(c, active, overlap) for c in children]
+            continue
+        i = split + tree.order[lo]
+        active = active[active != i]
+        while len(active := active[labels[active] != labels[i]]):
+            links.append((i, int(active[0])))
+            labels[labels == labels[active[0]]] = labels[i]
     return links

@@ -2,7 +2,9 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from catalog_search.llm import ngram_join
 from catalog_search.llm.fingerprints import fingerprint_documents
 from catalog_search.llm.ngram_join import join_similar
 from catalog_search.llm.prefix_tree import similar_links
@@ -27,6 +29,17 @@ def _frame(spark, texts):
     return spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, set string")
 
 
+def _roots(n, links):
+    root = list(range(n))
+    for _ in range(n):
+        before = list(root)
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    return root
+
+
 def test_components_match_all_pairs(spark):
     texts = _texts(1)
     sets = []
@@ -45,6 +58,25 @@ def test_components_match_all_pairs(spark):
     assert join_similar(_frame(spark, texts).limit(0)).count() == 0
 
 
+def test_large_blocks_are_compared_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 12_000)
+    rng = np.random.default_rng(7)
+    base = np.arange(100, dtype=np.uint64)
+    # A family of sets that are alike but mostly below the threshold, with one close copy of each.
+    sets = [np.unique(np.where(rng.random(100) < 0.2, rng.integers(1000, 2**40, 100).astype(np.uint64), base))
+            for _ in range(150)]
+    sets += [s[1:] for s in sets]
+    members = spark.createDataFrame([(1, k, bytearray(s.tobytes())) for k, s in enumerate(sets)],
+                                    "block long, set long, shingles binary")
+    tasks = ngram_join._tasks(members).groupBy("block", "low", "high").agg(
+        F.count_distinct("part").alias("parts"), F.count("*").alias("sets")).collect()
+    assert len(tasks) > 10 and max(t.parts for t in tasks) == 2 and max(t.sets for t in tasks) < 120
+    links = {(r.a, r.b) for r in ngram_join._links(members, 80).collect()}
+    found = _roots(300, links)
+    assert found == _roots(300, [(i, j) for i in range(300) for j in range(i) if 180 * len(
+        np.intersect1d(sets[i], sets[j])) >= 80 * (len(sets[i]) + len(sets[j]))])
+
+
 def test_prefix_tree_finds_every_component():
     rng = np.random.default_rng(5)
     base = rng.choice(10_000, 60, replace=False)
@@ -58,7 +90,7 @@ def test_prefix_tree_finds_every_component():
                 if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
                     labels[i] = labels[j] = min(labels[i], labels[j])
     found = list(range(120))
-    links = similar_links(sets, np.arange(120))
+    links = similar_links(sets)
     for _ in range(120):
         for i, j in links:
             found[i] = found[j] = min(found[i], found[j])
