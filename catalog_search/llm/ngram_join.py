@@ -20,8 +20,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: A pair at the threshold shares a band with probability 0.8^5 = 0.33, and none of 56 with 2e-10.
 BANDS, BAND_ROWS = 56, 5
-#: Bands that two sets share before they count as neighbours (18 expected at the threshold).
-MIN_SHARED = 3
 #: Shingles that one task compares at a time; larger groups are split.
 GROUP_SHINGLES = 3_000_000
 #: Shingles that a set counts for besides its own, so that many short sets are split too.
@@ -107,16 +105,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _neighbours(sets: DataFrame) -> DataFrame:
-    """Edges from each set to the smallest one in its bands, where they share several bands.
+    """Edges from each set to the smallest one in each of its bands.
 
-    A band's members link to one leader, so a group of any size gives as many edges as members.
+    A band's members link to one leader, so a group of any size gives as many edges as members,
+    and sets that share any band are connected.
     """
     bands = sets.select("set", F.explode("bands").alias("band"))
     leaders = (bands.groupBy("band").agg(F.min("set").alias("leader"), F.max("set").alias("other"))
                .where("leader != other").select("band", "leader"))
     return (bands.join(leaders, "band").where("set != leader")
-            .groupBy("set", "leader").count().where(F.col("count") >= MIN_SHARED)
-            .select(F.col("set").alias("a"), F.col("leader").alias("b")))
+            .select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct())
 
 
 def _tasks(members: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ def test_components_match_all_pairs(spark):
     assert join_similar(_frame(spark, texts).limit(0)).count() == 0
 
 
+def test_one_shared_band_makes_neighbours(spark):
+    sets = spark.createDataFrame([(1, [10, 20]), (2, [10, 30]), (3, [40, 30]), (4, [50, 60])], "set long, bands array<long>")
+    assert {(r.a, r.b) for r in ngram_join._neighbours(sets).collect()} == {(2, 1), (3, 2)}
+
+
 def test_large_blocks_are_compared_part_by_part(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 12_000)
     rng = np.random.default_rng(7)
