@@ -25,6 +25,7 @@ GROUP_SHINGLES = 3_000_000
 #: Shingles that a set counts for besides its own, so that many short sets are split too.
 SET_SHINGLES = 100
 BATCH_BYTES = 4_000_000
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("matches", pa.int64())])
 
 
 def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -76,8 +77,9 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = [set_key(s) == k for s, k in zip(sets, batch.column("set").to_pylist())]
         batch = batch.filter(pa.array(keep))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("block"), batch.column("set"),
-             pa.array([s.tobytes() for s, k in zip(sets, keep) if k], pa.binary())], ["block", "set", "shingles"])
+            [batch.column("block"), batch.column("set"), batch.column("copies"),
+             pa.array([s.tobytes() for s, k in zip(sets, keep) if k], pa.binary())],
+            ["block", "set", "copies", "shingles"])
 
 
 def _linker(percent: int) -> Callable:
@@ -86,14 +88,15 @@ def _linker(percent: int) -> Callable:
         part = group.column("part").to_numpy()
         keys = group.column("set").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
-        if group.column("low")[0] == group.column("high")[0]:
-            links = similar_links(sets, percent=percent)
-        elif part[0] == part[-1]:
-            links = []
-        else:
-            links = similar_links(sets, int(np.searchsorted(part, part[-1])), percent)
-        return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()),
-                         "b": pa.array([keys[j] for _, j in links], pa.int64())})
+        within = group.column("low")[0] == group.column("high")[0]
+        split = 0 if within else int(np.searchsorted(part, part[-1]))
+        if not within and not split:
+            return LINKS.empty_table()
+        links, matches = similar_links(sets, group.column("copies").to_numpy(), split, percent)
+        some = np.flatnonzero(matches)
+        a, b = (np.array([link[k] for link in links], np.int64) for k in (0, 1))
+        return pa.table([np.concatenate([keys[a], keys[some]]), np.concatenate([keys[b], keys[some]]),
+                         np.concatenate([np.zeros(len(links), np.int64), matches[some]])], schema=LINKS)
 
     return link
 
@@ -129,12 +132,15 @@ def _tasks(members: DataFrame) -> DataFrame:
              .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     return dealt.select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                        "part", "set", "shingles")
+                        "part", "set", "copies", "shingles")
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within each block.  ``members``: block, set, shingles."""
-    return _tasks(members).groupBy("block", "low", "high").applyInArrow(_linker(percent), "a bigint, b bigint")
+    """Links within each block, and the matches of each set as links to itself.
+
+    ``members``: block, set, copies (documents with this set), shingles.
+    """
+    return _tasks(members).groupBy("block", "low", "high").applyInArrow(_linker(percent), "a bigint, b bigint, matches bigint")
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -143,29 +149,29 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Documents with the same set collapse first.  Min-hash bands then gather
     possible neighbours into blocks, and a prefix tree over each block's sets
     decides every link exactly.  Returns doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links) and n_links (links of its set that
-    hold the component together), one row per input row with a key.  Documents without words are
-    linked with nothing.
+    smallest doc_id reachable by links) and n_links (how many other documents
+    are that similar), one row per input row with a key.  Documents without
+    words are linked with nothing.
     """
     ensure_importable(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     sketches = _stored(texts.mapInArrow(
         _sketches, "doc_id bigint, n_shingles bigint, set bigint, bands array<bigint>"), "set-sketches")
     filled = sketches.where("set IS NOT NULL")
-    firsts = _stored(filled.groupBy("set").agg(F.min("doc_id").alias("first_doc")), "set-firsts")
+    firsts = _stored(filled.groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
+                     "set-firsts")
     blocks = connected_components(_neighbours(filled.select("set", "bands").distinct()))
     wanted = blocks.withColumnsRenamed({"node": "set", "root": "block"}).join(firsts, "set").select(
-        F.col("first_doc").alias("doc_id"), "set", "block")
-    members = texts.join(wanted, "doc_id").select("block", "set", "text").mapInArrow(
-        _members, "block bigint, set bigint, shingles binary").dropDuplicates(["set"])
+        F.col("first_doc").alias("doc_id"), "set", "block", "copies")
+    members = texts.join(wanted, "doc_id").select("block", "set", "copies", "text").mapInArrow(
+        _members, "block bigint, set bigint, copies bigint, shingles binary").dropDuplicates(["set"])
     links = _stored(_links(_stored(members, "set-members"), percent), "links")
-    roots = _stored(connected_components(links), "components").withColumnRenamed("node", "set")
-    degree = links.select(F.col("a").alias("set")).union(links.select("b")).groupBy("set").agg(
-        F.count("*").alias("n_links"))
+    roots = _stored(connected_components(links.select("a", "b")), "components").withColumnRenamed("node", "set")
+    matches = links.groupBy(F.col("a").alias("set")).agg(F.sum("matches").alias("matches"))
     ids = roots.join(firsts, "set").groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = _stored(firsts.join(roots, "set", "left").join(ids, "root", "left").join(degree, "set", "left").select(
+    named = _stored(firsts.join(roots, "set", "left").join(ids, "root", "left").join(matches, "set", "left").select(
         "set", F.coalesce("component_id", "first_doc").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links")), "set-components")
+        (F.coalesce("matches", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "set-components")
     return sketches.join(named, "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -34,18 +34,20 @@ class PrefixTree:
                 waiting += [(lo + a, lo + b, end, children) for a, b in zip(edges, edges[1:])]
 
 
-def similar_links(sets: list[np.ndarray], split: int = 0, percent: int = 80) -> list[tuple[int, int]]:
-    """Links that join all sets connected by a Jaccard similarity of ``percent`` or more.
+def similar_links(sets: list[np.ndarray], copies: np.ndarray, split: int = 0,
+                  percent: int = 80) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that join all sets connected by a Jaccard similarity of ``percent`` or more, and each set's matches.
 
-    With ``split``, only pairs of one set before that position and one from it
+    Every match counts with its number of ``copies``, whether or not its link is needed.  With ``split``, only pairs of one set before that position and one from it
     on are compared.  The sets must differ.  All sets walk the tree together
     and carry their overlaps with the path so far, so common beginnings are
     counted once.  A set leaves a branch when even a full match of the
     remaining length cannot reach the threshold.
     """
     links: list[tuple[int, int]] = []
-    if len(sets) < 2 or split == len(sets):
-        return links
+    matches = np.zeros(len(sets), np.int64)
+    if len(sets) < 2:
+        return links, matches
     values, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     place = np.empty(len(values), np.int64)
     place[np.argsort(-counts, kind="stable")] = np.arange(len(values))
@@ -77,7 +79,10 @@ def similar_links(sets: list[np.ndarray], split: int = 0, percent: int = 80) ->
             continue
         i = split + tree.order[lo]
         active = active[active != i]
+        matches[i] += copies[active].sum()
+        if split:
+            matches[active] += copies[i]
         while len(active := active[labels[active] != labels[i]]):
             links.append((i, int(active[0])))
             labels[labels == labels[active[0]]] = labels[i]
-    return links
+    return links, matches

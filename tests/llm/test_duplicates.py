@@ -47,14 +47,16 @@ def test_components_match_all_pairs(spark):
         w = (t or "").lower().split()
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     root = list(range(len(texts)))
+    near = [sum(i != j and bool(a and b) and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)]
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     out = join_similar(_frame(spark, texts)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == {
-        k: (len(s), root[k]) for k, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in out} == {
+        k: (len(s), root[k], near[k]) for k, s in enumerate(sets)}
     assert join_similar(_frame(spark, texts).limit(0)).count() == 0
 
 
@@ -71,15 +73,16 @@ def test_large_blocks_are_compared_part_by_part(spark, monkeypatch):
     sets = [np.unique(np.where(rng.random(100) < 0.2, rng.integers(1000, 2**40, 100).astype(np.uint64), base))
             for _ in range(150)]
     sets += [s[1:] for s in sets]
-    members = spark.createDataFrame([(1, k, bytearray(s.tobytes())) for k, s in enumerate(sets)],
-                                    "block long, set long, shingles binary")
+    members = spark.createDataFrame([(1, k, 1, bytearray(s.tobytes())) for k, s in enumerate(sets)],
+                                    "block long, set long, copies long, shingles binary")
     tasks = ngram_join._tasks(members).groupBy("block", "low", "high").agg(
         F.count_distinct("part").alias("parts"), F.count("*").alias("sets")).collect()
     assert len(tasks) > 10 and max(t.parts for t in tasks) == 2 and max(t.sets for t in tasks) < 120
-    links = {(r.a, r.b) for r in ngram_join._links(members, 80).collect()}
-    found = _roots(300, links)
-    assert found == _roots(300, [(i, j) for i in range(300) for j in range(i) if 180 * len(
-        np.intersect1d(sets[i], sets[j])) >= 80 * (len(sets[i]) + len(sets[j]))])
+    links = ngram_join._links(members, 80).collect()
+    want = [(i, j) for i in range(300) for j in range(i) if 180 * len(
+        np.intersect1d(sets[i], sets[j])) >= 80 * (len(sets[i]) + len(sets[j]))]
+    assert _roots(300, {(r.a, r.b) for r in links}) == _roots(300, want)
+    assert sum(r.matches for r in links) == 2 * len(want)
 
 
 def test_prefix_tree_finds_every_component():
@@ -88,6 +91,8 @@ def test_prefix_tree_finds_every_component():
     sets = [np.unique(np.where(rng.random(60) < 0.1, rng.integers(10_000, 20_000, 60), base)).astype(np.uint64)
             for _ in range(120)]
     labels = list(range(120))
+    near = [sum(i != j and 180 * len(np.intersect1d(a, b)) >= 80 * (len(a) + len(b)) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)]
     for _ in range(8):
         for i in range(120):
             for j in range(i):
@@ -95,7 +100,8 @@ def test_prefix_tree_finds_every_component():
                 if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
                     labels[i] = labels[j] = min(labels[i], labels[j])
     found = list(range(120))
-    links = similar_links(sets)
+    links, matches = similar_links(sets, np.ones(120, np.int64))
+    assert matches.tolist() == near
     for _ in range(120):
         for i, j in links:
             found[i] = found[j] = min(found[i], found[j])
