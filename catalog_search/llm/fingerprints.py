@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_search.llm.columns import let, uniform, words
+from catalog_search.llm.columns import let, words
 from catalog_search.sources.tables import new_output_dir
 
 SLOTS = 128
 SHINGLE_WORDS = 5
+#: Samples with which a slot stays empty with probability e^-8; with eight times as many it is e^-64.
+DRAWS = 8 * SLOTS
+#: Bits of a sample below its slot.
+SLOT_BITS = 56
 
 
 def _shingles(text: Column) -> Column:
@@ -19,50 +23,57 @@ def _shingles(text: Column) -> Column:
                 F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))))))
 
 
-def _sample(shingle: Column, weight: Column) -> Column:
-    """The consistent sample of one weighted term, as ``slot * 2^52 + rank``.
+def _occurrences(text: Column) -> Column:
+    """One hash per shingle and repeat: the k-th occurrence of a shingle hashes alike in every text."""
+    runs = lambda s: F.filter(F.transform(s, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
+                              lambda e: (e["i"] == 0) | (F.get(s, F.greatest(e["i"] - 1, F.lit(0))) != e["x"]))
+    repeats = lambda e, end: F.when(end - e["i"] == 1, F.array(e["x"])).otherwise(
+        F.transform(F.sequence(e["i"], end - 1), lambda k: F.when(k == e["i"], e["x"]).otherwise(
+            F.xxhash64(e["x"], k - e["i"]))))
+    return let(_shingles(text), lambda s: let(runs(s), lambda firsts: F.when(
+        F.size(firsts) == F.size(s), s).otherwise(F.flatten(F.transform(
+            firsts, lambda e, j: repeats(e, F.coalesce(F.get(firsts, j + 1)["i"], F.size(s))))))))
 
-    r and c follow Gamma(2, 1) and b is uniform, all fixed by the term.  The
-    rank grows with ln a = ln c - r * (t - b) - r, where t = floor(ln w / r + b),
-    and is the same for any two weights that give the same t.
+
+def _smallest(occurrences: Column, rounds: Column) -> Column:
+    """The smallest sample in each slot after so many rounds, sorted.
+
+    In each round, every occurrence draws one slot and a rank in it.  A sample
+    is slot * 2^56 + round * 2^43 + rank, so earlier rounds come first.
     """
-    r = -F.log(uniform(F.xxhash64(shingle, F.lit(1))) * uniform(F.xxhash64(shingle, F.lit(2))))
-    c = -F.log(uniform(F.xxhash64(shingle, F.lit(3))) * uniform(F.xxhash64(shingle, F.lit(4))))
-    b = uniform(F.xxhash64(shingle, F.lit(5)))
-    return let(F.struct(r.alias("r"), b.alias("b"), F.log(c).alias("ln_c")), lambda g: (
-        F.pmod(shingle, F.lit(SLOTS)) * F.lit(2**52)
-        + ((g["ln_c"] - g["r"] * (F.floor(F.log(weight) / g["r"] + g["b"]) - g["b"] + 1) + 1024)
-           * F.lit(float(2**41))).cast("bigint")))
+    draw = lambda r: F.transform(occurrences, lambda x: let(F.xxhash64(x, r), lambda h: (
+        F.shiftleft(h.bitwiseAND(F.lit(SLOTS - 1)), SLOT_BITS) + F.shiftleft(r.cast("bigint"), 43)
+        + F.shiftrightunsigned(h, 21))))
+    slot = lambda x: F.shiftright(x, SLOT_BITS)
+    return let(F.sort_array(F.flatten(F.transform(F.sequence(F.lit(0), rounds - 1), draw))), lambda s: F.filter(
+        s, lambda x, i: (i == 0) | (slot(F.get(s, F.greatest(i - 1, F.lit(0)))) != slot(x))))
 
 
 def signature(text: Column) -> Column:
-    """The smallest sample in each slot, as a sorted array; empty for a text without words.
-
-    Each term is sampled once, in the slot that its hash picks.  Two documents
-    agree in a slot with a probability equal to the generalised Jaccard
-    similarity of their shingle counts.
+    """A weighted sample of the shingles for each slot, as a sorted array; empty for a text without words.
+
+    A shingle weighs as much as it has occurrences.  Each slot keeps the
+    smallest sample over all of them, so two documents agree in a slot with a
+    probability equal to the generalised Jaccard similarity of their shingle
+    counts.  Long texts fill all slots in one round, and short ones get more
+    rounds: enough for ``DRAWS`` samples, and eight times as many if a slot is
+    still empty.
     """
-    samples = let(_shingles(text), lambda s: let(
-        F.filter(F.transform(s, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
-                 lambda e: (e["i"] == 0) | (F.get(s, F.greatest(e["i"] - 1, F.lit(0))) != e["x"])),
-        lambda firsts: F.transform(firsts, lambda e, j: _sample(
-            e["x"], F.coalesce(F.get(firsts, j + 1)["i"], F.size(s)) - e["i"]))))
-    slot = lambda x: F.shiftright(x, 52)
-    return let(F.sort_array(samples), lambda s: F.filter(s, lambda x, i: (i == 0) | (
-        slot(F.get(s, F.greatest(i - 1, F.lit(0)))) != slot(x))))
+    return let(_occurrences(text), lambda s: F.when(F.size(s) == 0, s).otherwise(let(
+        F.ceil(F.lit(DRAWS) / F.size(s)).cast("int"), lambda rounds: let(_smallest(s, rounds), lambda found: F.when(
+            F.size(found) == SLOTS, found).otherwise(_smallest(s, rounds * 8))))))
 
 
 def fingerprint(samples: Column) -> Column:
     """A signature as text: two hex digits for the slot and eight for its sample, slot by slot."""
     return F.array_join(F.transform(samples, lambda x: F.concat(
-        F.lpad(F.lower(F.hex(F.shiftright(x, 52))), 2, "0"),
+        F.lpad(F.lower(F.hex(F.shiftright(x, SLOT_BITS))), 2, "0"),
         F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(x), F.lit(2**32)))), 8, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal slots among those that either signature fills; 1 for two empty ones."""
-    slots = lambda s: F.transform(s, lambda x: F.shiftright(x, 52))
-    filled = F.size(F.array_union(slots(a), slots(b)))
+    """Share of equal slots; 1 for two empty signatures."""
+    filled = F.greatest(F.size(a), F.size(b))
     return F.when(filled == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / filled)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from catalog_search.llm import ngram_join
-from catalog_search.llm.fingerprints import fingerprint_documents
+from catalog_search.llm.fingerprints import fingerprint_documents, likeness, signature
 from catalog_search.llm.ngram_join import join_similar
 from catalog_search.llm.prefix_tree import similar_links
 from catalog_search.llm.substring_dedup import remove_repeated_passages
@@ -138,3 +138,17 @@ def test_fingerprints(spark):
     near = [rows[k].near_edited for k in range(7, 50, 2)]
     assert 0.2 < sum(near) / len(near) < 0.5
     assert fingerprint_documents(_frame(spark, texts).limit(0)).count() == 0
+
+
+def test_likeness_weighs_repeated_passages(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    line = " ".join([words("w", 20)] * 500)
+    pairs = [(f"{line} {words('a', 1000)}", f"{line} {words('b', 1000)}", 0.83), (words("a", 8), words("a", 9), 0.8),
+             (words("a", 300), words("b", 300), 0.0), ("one", "one", 1.0), ("", "one", 0.0), ("", "", 1.0)]
+    pairs += [(words(f"p{k}x", 16), words(f"p{k}x", 28), 0.5) for k in range(40)]
+    rows = spark.createDataFrame(pairs, "a string, b string, want double").select(
+        "a", "want", signature(F.col("a")).alias("sa"), signature(F.col("b")).alias("sb")).select(
+        "a", "want", F.size("sa").alias("slots"), likeness(F.col("sa"), F.col("sb")).alias("found")).collect()
+    assert all(r.slots == (128 if r.a else 0) and abs(r.found - r.want) < 0.2 for r in rows)
+    assert abs(sum(r.found for r in rows[6:]) / 40 - 0.5) < 0.03
+    assert abs(rows[0].found - 0.83) < 0.12
