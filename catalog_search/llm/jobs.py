@@ -26,10 +26,16 @@ def _tokenizer_file(name: str, folder: str | None) -> bytes:
         return f.read()
 
 
-def good_labels(spark: SparkSession, data_dir: str, key: str = "doc_id") -> DataFrame:
+def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled documents: good ones have quality 1 and are not toxic."""
     return read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias(key), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The label of each page: that of the document whose number ends the page's path."""
+    number = F.regexp_extract(url_filter.path_of(F.col("url")), r"/([0-9]+)/?$", 1).try_cast("bigint")
+    return pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").select("page_id", "good")
 
 
 def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +44,9 @@ def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its address; a page's label is that of the document made from it."""
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), good_labels(spark, data_dir, "page_id"), URL_RULES)
+    """Allow or block every page by its address; a page's label is that of the document it was made from."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, page_labels(pages, good_labels(spark, data_dir)), URL_RULES)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from catalog_search.llm.jobs import page_labels
 from catalog_search.llm.line_dedup import remove_shared_lines
 from catalog_search.llm.mixing import mix
 from catalog_search.llm.quality_rules import judge, keep_good
@@ -78,6 +79,13 @@ def test_url_rules_and_templates(spark):
     assert out[0].verdict == "allow" and out[1].verdict == out[5].verdict == out[120].verdict == "block"
 
 
+def test_pages_take_the_label_of_the_document_in_their_path(spark):
+    pages = spark.createDataFrame([(0, "http://a.org/en/7?x=1"), (7, "http://a.org/en/0"), (8, "http://a.org/en/x"), (9, None)],
+                                  "page_id long, url string")
+    labels = spark.createDataFrame([(0, True), (7, False), (8, True)], "doc_id long, good boolean")
+    assert {tuple(r) for r in page_labels(pages, labels).collect()} == {(0, False), (7, True)}
+
+
 def test_token_counts_match_all_segmentations():
     scores = zipf_scores(["▁", "a", "b", "ab", "▁a", "ba", "aba", "▁ab"])
     trie = PrefixScores(scores)
