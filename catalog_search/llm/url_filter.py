@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 4
+from catalog_search.sources.tables import materialize
+from catalog_search.workers import ensure_importable
+
 #: A node with more distinct children than this has a variable segment.
 MAX_CHILDREN = 50
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -32,14 +37,77 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """Replace variable segments, level by level from the root of each host's tree."""
-    for i in range(LEVELS):
-        above = ["host", *[f"s{k}" for k in range(i)]]
-        nodes = paths.groupBy(*above).agg(F.approx_count_distinct(f"s{i}").alias("children"))
-        paths = (paths.join(nodes, above)
-                 .withColumn(f"t{i}", F.when((F.col("children") > MAX_CHILDREN) & (F.col(f"s{i}") != ""), F.lit("*"))
-                             .otherwise(F.col(f"s{i}"))).drop("children"))
-    return paths
+    """Add each path's ``template``: variable segments replaced, level by level from the root of its host's tree.
+
+    Children are counted under the template of what lies above them.  A node
+    with at most ``MAX_CHILDREN`` paths has no variable segment below it, so
+    its paths need no further level.
+    """
+    paths = materialize(paths.withColumn("template", F.array().cast("array<string>")))
+    level = 0
+    while True:
+        segment = F.get("segments", F.lit(level))
+        here = (F.size("template") == level) & (F.size("segments") > level)
+        nodes = materialize(paths.where(here).groupBy("host", "template").agg(
+            F.approx_count_distinct(segment).alias("children"), F.count("*").alias("paths"))
+            .where(F.col("paths") > MAX_CHILDREN))
+        if nodes.isEmpty():
+            break
+        grown = F.concat("template", F.array(F.when(F.col("children") > MAX_CHILDREN, "*").otherwise(segment)))
+        paths = materialize(paths.join(nodes, ["host", "template"], "left").withColumn(
+            "template", F.when(here & F.col("paths").isNotNull(), grown).otherwise(F.col("template")))
+            .drop("children", "paths"))
+        level += 1
+    rest = F.slice("segments", F.size("template") + 1, F.size("segments"))
+    return paths.withColumn("template", F.array_join(F.concat("template", rest), "/"))
+
+
+def merged_branches(templates: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
+    """Labelled and good pages of the branch that each of a host's templates belongs to.
+
+    From the deepest level up, siblings join their parent.  While one's share of
+    good pages differs significantly from that of all together, the most
+    different one is set apart as a branch of its own and no longer counts.
+    """
+    levels: dict[int, dict[str, list[int]]] = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    depth = lambda node: node.count("/") + 1 if node else 0
+    for node, (n, good) in templates.items():
+        levels[depth(node)][node] = [n, good]
+    branches = {}
+    for level in range(max(levels, default=0), 0, -1):
+        families = defaultdict(dict)
+        for node, counts in levels[level].items():
+            families[node.rpartition("/")[0]][node] = counts
+        for parent, family in families.items():
+            while True:
+                n, good = (sum(c[k] for c in family.values()) for k in (0, 1))
+                rate = good / max(n, 1)
+                spread = rate * (1 - rate)
+                # Squared distance from the shared rate in standard errors.
+                far = {node: (g / m - rate) ** 2 * m / spread for node, (m, g) in family.items() if m and spread}
+                most = max(far, key=far.get, default=None)
+                if most is None or far[most] <= 1.96**2:
+                    break
+                branches[most] = tuple(family.pop(most))
+            above = levels[level - 1][parent]
+            above[0] += n
+            above[1] += good
+    branches[""] = tuple(levels[0][""])
+    found = {}
+    for template in templates:
+        node = template
+        while node not in branches:
+            node = node.rpartition("/")[0]
+        found[template] = branches[node]
+    return found
+
+
+def _merge(host: pa.Table) -> pa.Table:
+    names, n, good = (host.column(c).to_pylist() for c in ("template", "n", "good"))
+    found = merged_branches({t: (a, b) for t, a, b in zip(names, n, good)})
+    return pa.table({"host": host.column("host"), "template": host.column("template"),
+                     "n": pa.array([found[t][0] for t in names], pa.int64()),
+                     "good": pa.array([found[t][1] for t in names], pa.int64())})
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_purity: float = 0.5,
@@ -47,47 +115,35 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_p
     """Allow or block every page by its address.
 
     Per host, paths form a tree of segments.  Segments with digits, and all
-    children of a node with more than ``MAX_CHILDREN`` of them, become ``*``;
-    what lies below ``LEVELS`` segments counts with its template.  Sibling
-    templates whose share of good pages does not differ significantly from
-    their parent's are merged.  A template's purity is its share of good pages,
-    smoothed towards its host's, and that towards the overall share, each with
-    ``strength`` pages.  Templates below ``min_purity`` are blocked.  The
+    children of a node with more than ``MAX_CHILDREN`` of them, become ``*``.
+    Siblings whose shares of good pages do not differ significantly are merged,
+    from the deepest level up.  A template's purity is its branch's share of
+    good pages, smoothed towards its host's, and that towards the overall
+    share, each with ``strength`` pages.  Templates below ``min_purity`` are blocked.  The
     longest matching entry of ``rules`` overrides this.
 
     ``pages`` has page_id and url, ``labels`` page_id and good (boolean).
     Returns page_id, host, path, rule, verdict, template and purity, one row per
     input row.  A null url, or one without ``://``, has an empty host and path.
     """
+    ensure_importable(pages.sparkSession)
     url = F.col("url")
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    raw = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    shaped = raw.withColumn("segments", segments).select("page_id", "host", "path", *[
-        F.regexp_replace(F.coalesce(F.get("segments", F.lit(i)), F.lit("")), r"^.*[0-9].*$", "*").alias(f"s{i}")
-        for i in range(LEVELS)])
+    segments = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
+                           lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    shaped = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path")).withColumn("segments", segments)
     known = labels.where("page_id IS NOT NULL AND good IS NOT NULL").groupBy("page_id").agg(
         F.min("good").cast("int").alias("good"))
-    keys = ["host", *[f"s{i}" for i in range(LEVELS)]]
-    paths = (shaped.join(known, "page_id", "left").groupBy(*keys)
-             .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")))
-    paths = _templates(paths)
-    parent = ["host", *[f"t{i}" for i in range(LEVELS - 1)]]
-    leaf = [*parent, f"t{LEVELS - 1}"]
-    total = lambda by: paths.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    smooth = lambda good, n, prior: (good + strength * prior) / (n + strength)
-    every = total([]).select(F.coalesce(F.col("good") / F.when(F.col("n") > 0, F.col("n")), F.lit(1.0)).alias("share"))
-    hosts = total(["host"]).crossJoin(F.broadcast(every)).select(
-        "host", smooth(F.col("good"), F.col("n"), F.col("share")).alias("host_purity"))
-    parents = total(parent).withColumnsRenamed({"n": "parent_n", "good": "parent_good"})
-    rate = F.when(F.col("parent_n") > 0, F.col("parent_good") / F.col("parent_n"))
-    error = F.sqrt(rate * (1 - rate) / F.when(F.col("n") > 0, F.col("n")))
-    alike = F.coalesce(F.abs(F.col("good") / F.when(F.col("n") > 0, F.col("n")) - rate) <= 1.96 * error, F.lit(True))
-    leaves = total(leaf).join(parents, parent).join(hosts, "host").select(
-        *leaf, F.when(alike, smooth(F.col("parent_good"), F.col("parent_n"), F.col("host_purity")))
-        .otherwise(smooth(F.col("good"), F.col("n"), F.col("host_purity"))).alias("purity"))
-    judged = paths.join(leaves, leaf).select(
-        *keys, F.concat_ws("/", *[F.when(F.col(f"t{i}") != "", F.col(f"t{i}")) for i in range(LEVELS)]).alias("template"),
-        "purity")
+    keys = ["host", "segments"]
+    paths = _templates(shaped.join(known, "page_id", "left").groupBy(*keys).agg(
+        F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")))
+    total = lambda *by: paths.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    smooth = lambda prior: (F.col("good") + strength * prior) / (F.col("n") + strength)
+    every = total().select(F.coalesce(F.col("good") / F.when(F.col("n") > 0, F.col("n")), F.lit(1.0)).alias("share"))
+    hosts = total("host").crossJoin(F.broadcast(every)).select("host", smooth(F.col("share")).alias("host_purity"))
+    branches = total("host", "template").groupBy("host").applyInArrow(
+        _merge, "host string, template string, n bigint, good bigint")
+    purity = branches.join(hosts, "host").select("host", "template", smooth(F.col("host_purity")).alias("purity"))
+    judged = paths.join(purity, ["host", "template"]).select(*keys, "template", "purity")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     listed = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else None
     verdict = F.when(F.col("purity") < min_purity, "block").otherwise("allow")

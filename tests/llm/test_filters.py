@@ -8,7 +8,7 @@ from catalog_search.llm.line_dedup import remove_shared_lines
 from catalog_search.llm.mixing import mix
 from catalog_search.llm.quality_rules import judge, keep_good
 from catalog_search.llm.token_counts import PrefixScores, zipf_scores
-from catalog_search.llm.url_filter import judge_urls
+from catalog_search.llm.url_filter import judge_urls, merged_branches
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -79,6 +79,21 @@ def test_url_rules_and_templates(spark):
     assert out[0].verdict == "allow" and out[1].verdict == out[5].verdict == out[120].verdict == "block"
 
 
+def test_url_tree_reaches_any_depth(spark):
+    rows = [(f"http://a.org/x/y/z/u/{'bad' if k % 2 else 'fine'}/p{k}", k % 2 == 0) for k in range(200)]
+    name = lambda k: "".join(chr(97 + int(c)) for c in str(k))
+    rows += [(f"http://b.org/{name(k)}/{name(k + 7)}", k % 9 > 0) for k in range(200)]
+    pages = spark.createDataFrame([(k, u, g) for k, (u, g) in enumerate(rows)], "page_id long, url string, good boolean")
+    out = {r.page_id: r for r in judge_urls(pages, pages.select("page_id", "good"), {}).collect()}
+    assert [out[k].verdict for k in range(200)] == ["allow", "block"] * 100
+    assert {out[k].template for k in range(200, 400)} == {"*/*"}
+
+
+def test_similar_branches_merge():
+    found = merged_branches({"a/b": (40, 37), "a/c": (2, 2), "a/d": (40, 2), "e": (50, 47), "f": (0, 0)})
+    assert found == {"a/b": (92, 86), "a/c": (92, 86), "a/d": (40, 2), "e": (92, 86), "f": (92, 86)}
+
+
 def test_pages_take_the_label_of_the_document_in_their_path(spark):
     pages = spark.createDataFrame([(0, "http://a.org/en/7?x=1"), (7, "http://a.org/en/0"), (8, "http://a.org/en/x"), (9, None)],
                                   "page_id long, url string")
