@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_search.llm import (fingerprints, line_dedup, mixing, ngram_join, packing, quality_classifier,
+from catalog_search.llm import (fingerprints, hash_forest, line_dedup, mixing, ngram_join, packing, quality_classifier,
                                 quality_rules, substring_dedup, token_counts, url_filter)
 from catalog_search.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, compared with an edited copy and the next document."""
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def find_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
