@@ -16,7 +16,7 @@ from catalog_search.functions.embedding import HashedTokenEmbedder
 from catalog_search.functions.vectors import all_finite, usable_vector
 from catalog_search.operators.sequence import number_rows
 from catalog_search.sources.store import Store, max_text_id, write_store, write_texts, write_vectors
-from catalog_search.sources.tables import ITEM_FIELDS, materialize
+from catalog_search.sources.tables import ITEM_FIELDS, at_or_after, materialize
 
 CRAWLER_SOURCES = ("describe", "describe_extended")
 NATURAL_KEY = ["catalog", "namespace", "table_name", "obj_type", "column_name"]
@@ -169,8 +169,7 @@ def undo_requests(texts: DataFrame, vectors: DataFrame, origins: DataFrame, prod
     Returns ``(report, text_ids)``: one row per request with the numbers of
     texts and vectors still stored, and the keys to delete.
     """
-    late = (F.col("producer") == F.lit(producer)) & (F.col("stored_at") >= F.lit(since).cast(
-        origins.schema["stored_at"].dataType))
+    late = (F.col("producer") == F.lit(producer)) & at_or_after(origins, "stored_at", since)
     requests = origins.filter(late).select("request_id").distinct()
     gone = origins.join(requests, "request_id", "left_semi").select("request_id", "text_id").distinct()
     n_texts = texts.groupBy("text_id").agg(F.count("*").alias("n_texts"))

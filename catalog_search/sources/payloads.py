@@ -8,6 +8,8 @@ checks on the parsed items are column expressions.
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,8 @@ _ARROW_BODY = pa.struct([("valid", pa.bool_()), ("items", pa.list_(pa.struct(
     [(f, pa.bool_()) for f in _FLAGS] + [(f, pa.string()) for f in ITEM_FIELDS])))])
 
 
-class Number(str):
-    """A JSON number as written."""
+class Raw(str):
+    """JSON text that stands for itself: a number as written, or a sign."""
 
 
 def _not_json(name: str):
@@ -34,18 +36,97 @@ def _not_json(name: str):
 
 
 #: Objects become tuples of (name, value), so that order and repeated names survive.
-_DECODER = json.JSONDecoder(object_pairs_hook=tuple, parse_int=Number, parse_float=Number, parse_constant=_not_json)
+_DECODER = json.JSONDecoder(object_pairs_hook=tuple, parse_int=Raw, parse_float=Raw, parse_constant=_not_json)
+_SPACE = re.compile(r"[ \t\n\r]*")
+_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?")
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def _scalar(text: str, at: int):
+    """The string, number or literal at a place in ``text``, and where it ends."""
+    if text[at] == '"':
+        return scanstring(text, at + 1)
+    for word, value in _WORDS.items():
+        if text.startswith(word, at):
+            return value, at + len(word)
+    number = _NUMBER.match(text, at)
+    if not number:
+        raise ValueError(f"no value at {at}")
+    return Raw(number.group()), number.end()
+
+
+def decode_deep(text: str):
+    """What ``_DECODER`` makes of ``text``, with a list of the open arrays and objects in place of recursion."""
+    text += "\0"  # every look ahead finds a character
+    skip = lambda at: _SPACE.match(text, at).end()
+    opened: list[list] = [[]]
+    closers, names = [""], []
+    at = skip(0)
+    while True:
+        # A value starts here.
+        if text[at] in "[{":
+            closers.append("]" if text[at] == "[" else "}")
+            opened.append([])
+            at = skip(at + 1)
+            if text[at] != closers[-1]:
+                at = _name(text, at, skip, names) if closers[-1] == "}" else at
+                continue
+        else:
+            value, at = _scalar(text, at)
+            opened[-1].append((names.pop(), value) if closers[-1] == "}" else value)
+            at = skip(at)
+        # A value or an empty array or object has ended: close all that end with it.
+        while closers[-1] and text[at] == closers[-1]:
+            value = opened.pop() if closers.pop() == "]" else tuple(opened.pop())
+            opened[-1].append((names.pop(), value) if closers[-1] == "}" else value)
+            at = skip(at + 1)
+        if not closers[-1]:
+            if at != len(text) - 1:
+                raise ValueError(f"text behind the value at {at}")
+            return opened[0][0]
+        if text[at] != ",":
+            raise ValueError(f"no comma at {at}")
+        at = skip(at + 1)
+        if closers[-1] == "}":
+            at = _name(text, at, skip, names)
+
+
+def _name(text: str, at: int, skip, names: list[str]) -> int:
+    """Read the name of an object's member; returns where its value starts."""
+    if text[at] != '"':
+        raise ValueError(f"no name at {at}")
+    name, at = scanstring(text, at + 1)
+    at = skip(at)
+    if text[at] != ":":
+        raise ValueError(f"no colon at {at}")
+    names.append(name)
+    return skip(at + 1)
+
+
+def decode(text: str):
+    """A JSON text of any depth: arrays as lists, objects as tuples of (name, value), numbers as ``Raw``."""
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return decode_deep(text)
 
 
 def compact(value) -> str:
     """A decoded value as JSON text without white space."""
-    if isinstance(value, Number):
-        return str(value)
-    if isinstance(value, tuple):
-        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(compact, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    out, todo = [], [value]
+    while todo:
+        value = todo.pop()
+        if isinstance(value, Raw):
+            out.append(value)
+        elif isinstance(value, (list, tuple)):
+            parts = [Raw("[")] if isinstance(value, list) else [Raw("{")]
+            for i, member in enumerate(value):
+                parts += [Raw(",")] if i else []
+                parts += [member] if isinstance(value, list) else [member[0], Raw(":"), member[1]]
+            todo += reversed([*parts, Raw("]" if isinstance(value, list) else "}")])
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def _item(element) -> dict:
@@ -56,7 +137,7 @@ def _item(element) -> dict:
     for field in ITEM_FIELDS:
         value = members.get(field)
         if value is not None:
-            if not isinstance(value, str) or isinstance(value, Number):
+            if not isinstance(value, str) or isinstance(value, Raw):
                 item["mistyped"] = True
                 value = compact(value)
             item[field] = value.encode("utf-8", "replace").decode()  # escapes can name half a surrogate pair
@@ -66,8 +147,8 @@ def _item(element) -> dict:
 def parse_body(body: str | None) -> dict:
     """Whether a body is valid JSON, and its items (None unless it is an object with an items array)."""
     try:
-        value = _DECODER.decode(body or "")
-    except (ValueError, RecursionError):
+        value = decode(body or "")
+    except ValueError:
         return {"valid": False, "items": None}
     items = dict(value).get("items") if isinstance(value, tuple) else None
     return {"valid": True, "items": [_item(x) for x in items] if isinstance(items, list) else None}

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ITEM_FIELDS = ("obj_type", "catalog", "namespace", "table_name", "column_name",
                "data_type", "description", "source_ref")
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def at_or_after(table: DataFrame, column: str, moment: str) -> Column:
+    """Whether the times in ``column`` are at or after ``moment``, given in UTC whatever the session's time zone."""
+    return F.col(column) >= F.lit(f"{moment}+00:00").cast(table.schema[column].dataType)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 

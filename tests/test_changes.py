@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from catalog_search.operators import answer as ans
 from catalog_search.operators import catalog as cat
 from catalog_search.operators import store_ops as so
 from catalog_search.plans import answer, ivf, store
 from catalog_search.sources.store import Store
+from catalog_search.sources.tables import at_or_after
 
 
 def _day(n):
@@ -42,6 +45,17 @@ def test_undone_requests_go_whole(spark):
     assert sorted(r.text_id for r in gone.collect()) == [1, 2, 4, 5]
 
 
+def test_time_limits_are_utc_in_any_session(spark):
+    times = spark.createDataFrame([(1, "2026-06-30 23:59:59Z"), (2, "2026-07-01 00:00:00Z")], "text_id long, t string").select(
+        "text_id", F.col("t").cast("timestamp").alias("stored_at"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Baku")
+    try:
+        late = times.where(at_or_after(times, "stored_at", "2026-07-01 00:00:00")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.text_id for r in late] == [2]
+
+
 def test_undo_ingest_writes_the_rest(spark, small_dir, tmp_path):
     report = store.undo_ingest(spark, small_dir, out_dir=str(tmp_path)).collect()
     before, after = Store.in_data_dir(small_dir), Store.at(str(tmp_path))

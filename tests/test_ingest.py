@@ -3,9 +3,12 @@
 import json
 import os
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from catalog_search.operators import ingest as ing
+from catalog_search.sources.payloads import compact, decode, decode_deep
 from catalog_search.sources.store import Store
 
 # Made-up request bodies covering well-formed, malformed and partly invalid payloads.
@@ -100,3 +103,31 @@ def test_ingest_twice_duplicates(spark, tmp_path):
     assert sorted(r.text_id for r in second.collect()) == [4, 5, 6]
     assert store.texts(spark).count() == 6 and store.vectors(spark).count() == 6
     assert os.path.exists(store.vectors_path)
+
+
+def test_bodies_of_any_depth(spark):
+    """Made-up bodies nested far deeper than any recursive parser follows."""
+    deep = '[{"a": ' * 50_000 + " 1e2 " + "}]" * 50_000
+    field = '{"items": [{"obj_type": "t", "description": %s}]}' % deep
+    unknown = '{"items": [{"obj_type": "t", "description": "d", "x": %s}], "y": [%s, {}]}' % (deep, deep)
+    bodies = [field, unknown, unknown[:-1], field.replace("1e2", "01"), '{"items": []}']
+    p = spark.createDataFrame(list(enumerate(bodies)), "payload_id bigint, body string")
+    assert {r.payload_id: r.reason for r in ing.payload_rejections(p).collect()} == {
+        0: "bad_item", 2: "malformed_json", 3: "malformed_json"}
+    items = {r.payload_id: r.description for r in ing.read_ingest_payloads(p).collect()}
+    assert items == {0: deep.replace(" ", ""), 1: "d"}
+
+
+@given(st.recursive(st.none() | st.booleans() | st.integers() | st.text(), lambda x: st.lists(x) | st.dictionaries(st.text(), x)),
+       st.integers(0, 3), st.sampled_from(["", " ", "\n", ",", "]", "}", "0", '"', "x", ":"]), st.integers(0, 200))
+def test_both_decoders_agree(value, indent, noise, at):
+    text = json.dumps(value, indent=indent or None)
+    assert json.loads(compact(decode_deep(text))) == value
+    text = text[:at] + noise + text[at:]
+    results = []
+    for read in (decode, decode_deep):
+        try:
+            results.append(read(text))
+        except ValueError:
+            results.append("not JSON")
+    assert results[0] == results[1]
