@@ -1,7 +1,8 @@
 """Store upkeep jobs: checks, deletes, deduplication, re-embedding, crawl merges.
 
-Jobs that change the store read it from the data folder and write the new
-store (texts, then vectors) to ``out_dir``, a fresh shared folder by default.
+Jobs that change the store read it from the data folder and write to
+``out_dir``, a fresh shared folder by default: those that only add rows write a
+new version (see ``VersionedStore``), the others the whole new store.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from catalog_search.functions.embedding import DEFAULT_DIMS, DEFAULT_MODEL, Hash
 from catalog_search.operators import catalog as cat
 from catalog_search.operators import store_ops as so
 from catalog_search.operators.sequence import number_rows
-from catalog_search.sources.store import Store, max_text_id, write_store, write_texts, write_vectors
+from catalog_search.sources.store import Store, max_text_id, write_store
 from catalog_search.sources.tables import ITEM_FIELDS, materialize, new_output_dir, read_table
+from catalog_search.sources.versions import VersionedStore
 
 SEARCH_MODEL = "vecmodel-m64"
 SEARCH_DIMS = 64
@@ -28,6 +30,11 @@ def _target(spark: SparkSession, out_dir: str | None, purpose: str) -> Store:
     return Store.at(out_dir or new_output_dir(spark, purpose))
 
 
+def _appended_store(spark: SparkSession, data_dir: str, out_dir: str | None, purpose: str) -> VersionedStore:
+    """A store that starts as the one in ``data_dir``, without copying it."""
+    return VersionedStore.over(spark, out_dir or new_output_dir(spark, purpose), Store.in_data_dir(data_dir))
+
+
 def attach_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     texts, vectors = _store(spark, data_dir)
     return so.attach_texts(vectors, texts)
@@ -118,9 +125,7 @@ def backfill_missing_vectors(spark: SparkSession, data_dir: str, model: str = SE
     missing = so.unsearchable_texts(texts, vectors, model).select("text_id")
     new = materialize(embedder.embed(texts.join(missing, "text_id", "left_semi").select("text_id", "description"),
                                      "description").select("text_id", "model", "dims", "embedding"))
-    target = _target(spark, out_dir, "backfill")
-    write_store(texts, vectors, target)
-    write_vectors(new, target.vectors_path, mode="append")
+    _appended_store(spark, data_dir, out_dir, "backfill").commit(vectors=new)
     return new
 
 
@@ -159,7 +164,7 @@ def index_catalog(spark: SparkSession, data_dir: str, catalog: str = "bank", emb
     """Crawl one catalog and append its items as new texts and vectors after the stored keys."""
     embedder = embedder or HashedTokenEmbedder()
     out_dir = out_dir or new_output_dir(spark, "index")
-    texts, vectors = _store(spark, data_dir)
+    texts = read_table(spark, data_dir, "item_texts")
     tables = read_table(spark, data_dir, "catalog_tables")
     namespaces = read_table(spark, data_dir, "catalog_namespaces")
     rows = read_table(spark, data_dir, "describe_rows")
@@ -167,10 +172,7 @@ def index_catalog(spark: SparkSession, data_dir: str, catalog: str = "bank", emb
     cat.crawl_failures(tables, namespaces, rows, catalog).write.mode("overwrite").parquet(f"{out_dir}/errors")
     keyed = number_rows(items, _crawl_order(items), max_text_id(texts), out_col="text_id")
     new = materialize(embedder.embed(keyed, "description"))
-    target = Store.at(out_dir)
-    write_store(texts, vectors, target)
-    write_texts(new.select("text_id", *ITEM_FIELDS), target.texts_path, mode="append")
-    write_vectors(new.select("text_id", "model", "dims", "embedding"), target.vectors_path, mode="append")
+    _appended_store(spark, data_dir, out_dir, "index").commit(texts=new, vectors=new)
     tables_found = cat.list_tables(tables, namespaces, catalog).count()
     (new.agg(F.count("*").alias("items_ingested"))
      .select(F.lit(tables_found).cast("bigint").alias("tables_found"), "items_ingested")

@@ -39,6 +39,14 @@ def at_or_after(table: DataFrame, column: str, moment: str) -> Column:
     return F.col(column) >= F.lit(f"{moment}+00:00").cast(table.schema[column].dataType)
 
 
+def utc_month(table: DataFrame, column: str) -> Column:
+    """The first day of the month of each time in ``column``, in UTC whatever the session's time zone."""
+    time = F.col(column)
+    if table.schema[column].dataType.typeName() == "timestamp":
+        time = F.to_utc_timestamp(time, F.current_timezone())
+    return F.trunc(time.cast("date"), "month")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 
@@ -63,7 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
     return jdir.get() if jdir.isDefined() else conf
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` (local path or any Hadoop URI), and the path on it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -71,19 +80,19 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (local path or any Hadoop URI) exists."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (local path or any Hadoop URI) is a folder."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write was completed, not stopped halfway."""
-    fs, hpath = _fs_path(spark, os.path.join(pattern, "_SUCCESS"))
+    fs, hpath = hadoop_path(spark, os.path.join(pattern, "_SUCCESS"))
     return [str(s.getPath().getParent().toString()) for s in fs.globStatus(hpath) or []]
 
 
