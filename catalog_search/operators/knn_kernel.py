@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from catalog_search.workers import ensure_importable
 
+#: Vectors of one side that a task holds at a time; the kernel needs a few times as much.
+BLOCK_BYTES = 64 * 2**20
+
 OUT_SCHEMA = "qid bigint, text_id bigint, distance double, rank int, tag int, k int"
 
 
@@ -44,8 +47,8 @@ def _empty() -> pd.DataFrame:
                          "tag": pd.Series([], dtype="int32"), "k": pd.Series([], dtype="int32")})
 
 
-def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000):
-    """Build the cogroup function for ``metric`` ('l2' or 'cosine').
+def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000, decimals: int | None = None):
+    """Build the cogroup function for ``metric`` ('l2' or 'cosine'), with distances rounded to ``decimals`` if given.
 
     Per chunk of queries: one matrix product gives preselection scores; one
     partition finds each query's k-th best score; every point within a
@@ -94,6 +97,9 @@ def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000):
                 score /= qnorm_all[r0:r1, None]
                 np.subtract(1.0, score, out=score)
                 tol = np.full(r1 - r0, 1e-9)
+            if decimals is not None:  # distances this close may be equal once rounded
+                step = 10.0**-decimals
+                tol += step * (2 * (qnorm_all[r0:r1] + np.sqrt(pn2_max)) + step if metric == "l2" else 1)
             clean = points_finite and bool(np.isfinite(qn2_all[r0:r1]).all())
             if metric == "cosine":
                 clean = clean and bool((qnorm_all[r0:r1] > 0).all())
@@ -139,6 +145,8 @@ def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000):
                 exact = np.minimum.reduceat(d_all, group_starts) if len(d_all) else d_all
             else:
                 exact = _pair_distances(metric, Q, P, first_row[jj], cc, qnorm_all, pnorm)
+            if decimals is not None:
+                exact = exact.round(decimals)
             ct = tid[cc]
             order = np.lexsort((ct, exact, jj))
             jj, ct, exact = jj[order], ct[order], exact[order]
@@ -164,6 +172,11 @@ def make_kernel(metric: str, exclude_self: bool, chunk_cells: int = 8_000_000):
     return kernel
 
 
+def rows_per_block(dims: int) -> int:
+    """How many vectors of a length fit into ``BLOCK_BYTES`` as doubles."""
+    return max(1, BLOCK_BYTES // (8 * max(1, dims)))
+
+
 def block_counts(n_queries: int, n_points: int, query_block: int, point_block: int,
                  min_tasks: int) -> tuple[int, int]:
     """Numbers of query and point blocks: bounded block sizes, enough tasks to keep cores busy."""
@@ -195,7 +208,7 @@ def merge_partial(partial: DataFrame, max_k: int, k: int | None = None) -> DataF
 def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], metric: str = "l2",
                  exclude_self: bool = False, query_block: int = 2048,
                  point_block: int = 65536, n_queries: int | None = None, n_points: int | None = None,
-                 merge: str | bool = "auto", min_tasks: int | None = None) -> DataFrame:
+                 merge: str | bool = "auto", min_tasks: int | None = None, decimals: int | None = None) -> DataFrame:
     """Top ``k`` points per query within matching ``group_cols``.
 
     ``queries``: group_cols + ``qid bigint, k int, embedding``; a qid may have
@@ -204,13 +217,16 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     its best row).  Returns ``qid, text_id, distance, rank`` with rank 1..k by
     (distance, text_id), whatever the largest ``k``.  An optional int column ``tag`` on the queries is carried
     to the partial lists; ``merge=False`` returns those per-group lists
-    (``qid, text_id, distance, rank, tag``) unmerged.
+    (``qid, text_id, distance, rank, tag``) unmerged.  With ``decimals``, distances are
+    rounded before they are compared.  A block holds at most ``BLOCK_BYTES`` of vectors,
+    so long vectors make for blocks of fewer rows.
     """
     spark = queries.sparkSession
     ensure_importable(spark)
     # One small aggregate per side sizes the blocks; the largest k bounds the
     # windows that merge partial lists.
-    q_stats = queries.agg(F.count("*").alias("n"), F.max("k").alias("k")).first()
+    q_stats = queries.agg(F.count("*").alias("n"), F.max("k").alias("k"),
+                          F.max(F.size("embedding")).alias("dims")).first()
     if n_queries is None:
         n_queries = int(q_stats["n"])
     max_k = int(q_stats["k"] or 0)
@@ -223,13 +239,14 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     if min_tasks is None:
         min_tasks = spark.sparkContext.defaultParallelism
-    nq, nv = block_counts(n_queries, n_points, query_block, point_block, min_tasks)
+    rows = rows_per_block(q_stats["dims"])
+    nq, nv = block_counts(n_queries, n_points, min(query_block, rows), min(point_block, rows), min_tasks)
     q = (queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int"))
          .withColumn("vb", F.explode(F.sequence(F.lit(0), F.lit(nv - 1)))))
     p = (points.withColumn("vb", F.pmod(F.xxhash64("text_id"), F.lit(nv)).cast("int"))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))))
     keys = list(group_cols) + ["qb", "vb"]
-    kernel = make_kernel(metric, exclude_self)
+    kernel = make_kernel(metric, exclude_self, decimals=decimals)
     qcols = ["qid", "k", "embedding"] + (["tag"] if "tag" in queries.columns else [])
     partial = (q.select(*keys, *qcols).groupBy(*keys)
                .cogroup(p.select(*keys, "text_id", "embedding").groupBy(*keys))

@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_search.functions.embedding import HashedTokenEmbedder
 from catalog_search.functions.render import DEFAULT_INSTRUCTIONS, NO_MATCH_TEXT, item_context_line, qualified_name
 from catalog_search.operators import answer as ans
+from catalog_search.operators import catalog as cat
 from catalog_search.operators import search as srch
 from catalog_search.plans.search import first_answerable_ask
+from catalog_search.plans.store import rebuild_store
+from catalog_search.sources.store import Store
 from catalog_search.sources.tables import materialize, new_output_dir, read_table
 
 
@@ -101,3 +105,23 @@ def answer_one_question(spark: SparkSession, data_dir: str, ask_id: int | None =
 def table_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     asks, vectors, texts = _inputs(spark, data_dir)
     return ans.table_hit_counts(srch.knn(asks, vectors, texts, "l2"), texts)
+
+
+def ask_catalog(spark: SparkSession, data_dir: str, catalog: str = "bank", embedder=None, generator=None,
+                out_dir: str | None = None) -> DataFrame:
+    """The whole service in one run: crawl a catalog into a fresh store and answer every question from it.
+
+    Items and questions are embedded by the same embedder, so every question with a text is
+    answered.  Distances are compared after rounding to 6 decimals.  ``out_dir`` receives the store,
+    the tables that could not be described (``errors``) and the ``answers``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "ask-catalog")
+    embedder = embedder or HashedTokenEmbedder()
+    cat.crawl_failures(*[read_table(spark, data_dir, t) for t in ("catalog_tables", "catalog_namespaces", "describe_rows")],
+                       catalog).write.parquet(os.path.join(out_dir, "errors"))
+    rebuild_store(spark, data_dir, catalog, embedder, os.path.join(out_dir, "store"))
+    store = Store.at(os.path.join(out_dir, "store"))
+    asks = materialize(embedder.embed(srch.distinct_asks(read_table(spark, data_dir, "asks")).drop("model", "embedding"), "question"))
+    hits = srch.knn(asks, store.vectors(spark), store.texts(spark), "l2", decimals=6)
+    ans.answer(asks, hits, store.texts(spark), generator).write.parquet(os.path.join(out_dir, "answers"))
+    return spark.read.parquet(os.path.join(out_dir, "answers"))
