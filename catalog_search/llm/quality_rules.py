@@ -16,21 +16,29 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "with", "on",
               "el", "los", "las", "y", "del", "por", "con", "una", "se")
 
 
+#: Letters that none of these languages uses; texts with more than a few are in another one.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-zÀ-ÿŒœŸẞªº]]"
+
+
 class Rule(NamedTuple):
-    """A document passes if ``low <= part / whole <= high``, both counts of ``statistics``."""
+    """A document passes if ``low <= part / whole <= high``, both counts of ``statistics``.
+
+    With ``listed``, the lower limit holds only for texts whose letters fit the languages of ``STOP_WORDS``.
+    """
 
     name: str
     part: str
     whole: str
     low: float
     high: float
+    listed: bool = False
 
 
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2, 20),
     Rule("symbols_per_word", "n_symbols", "n_words", 0, 0.1),
     Rule("exclamations_per_word", "n_exclamations", "n_words", 0, 0.3),
-    Rule("stop_word_share", "n_stop_words", "n_words", 0.03, 0.5),
+    Rule("stop_word_share", "n_stop_words", "n_words", 0.03, 0.5, listed=True),
     Rule("repeated_line_share", "n_dup_lines", "n_lines", 0, 0.5),
 )
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_stop_words", "n_repeat_words", "n_lines",
@@ -68,7 +76,8 @@ def statistics(text: Column) -> Column:
     count = lambda pattern: F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))
     return let(F.struct(words(text).alias("words"), lines.alias("lines")), lambda x: F.struct(
         *by_word(x["words"]), *by_line(x["lines"]),
-        count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations")))
+        count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations"),
+        count(OTHER_LETTERS).alias("n_other_letters")))
 
 
 def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
@@ -81,8 +90,10 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
     is null, empty or blank has no words and fails.
     """
     def decide(s: Column) -> Column:
+        unlisted = 50 * s["n_other_letters"].cast("long") > s["word_chars"]
+        low = lambda r: F.when(unlisted, F.lit(0.0)).otherwise(F.lit(float(r.low))) if r.listed else F.lit(r.low)
         failed = F.filter(F.array(*[
-            F.when((s[r.whole] > 0) & ~(s[r.part] / F.greatest(s[r.whole], F.lit(1))).between(r.low, r.high),
+            F.when((s[r.whole] > 0) & ~(s[r.part] / F.greatest(s[r.whole], F.lit(1))).between(low(r), r.high),
                    F.lit(r.name)) for r in rules]).cast("array<string>"), lambda x: x.isNotNull())
         base_failed = (s["n_words"] < min_words) | (100 * s["n_repeat_words"].cast("long") > max_repeat_percent * s["n_words"].cast("long"))
         return F.struct(*[s[c].cast("long").alias(c) for c in COUNTS], base_failed.alias("base_failed"),

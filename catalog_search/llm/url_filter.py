@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_search.sources.tables import materialize
+from catalog_search.sources.tables import new_output_dir
 from catalog_search.workers import ensure_importable
 
 #: A node with more distinct children than this has a variable segment.
 MAX_CHILDREN = 50
+#: Variable segments that a template tells apart.
+MAX_VARIABLE = 8
+VARIABLE = "*/"  # no segment holds a slash
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,30 +39,46 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written and read again: unlike a checkpoint, this also resets Spark's estimate of its size."""
+    path = new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _templates(paths: DataFrame) -> DataFrame:
-    """Add each path's ``template``: variable segments replaced, level by level from the root of its host's tree.
+    """Add each path's ``template``: its segments, variable ones replaced by ``*``.
 
-    Children are counted under the template of what lies above them.  A node
-    with at most ``MAX_CHILDREN`` paths has no variable segment below it, so
-    its paths need no further level.
+    In one step, all nodes of all levels with more than ``MAX_CHILDREN`` children get a
+    variable segment.  That joins the nodes below it, which may then have too many
+    children themselves, so the number of steps is that of variable segments
+    in a row, not the depth.  After ``MAX_VARIABLE`` of them, what follows is one
+    variable rest, ``**``.
     """
-    paths = materialize(paths.withColumn("template", F.array().cast("array<string>")))
-    level = 0
-    while True:
-        segment = F.get("segments", F.lit(level))
-        here = (F.size("template") == level) & (F.size("segments") > level)
-        nodes = materialize(paths.where(here).groupBy("host", "template").agg(
-            F.approx_count_distinct(segment).alias("children"), F.count("*").alias("paths"))
-            .where(F.col("paths") > MAX_CHILDREN))
-        if nodes.isEmpty():
+    paths = _stored(paths.withColumn("template", F.col("segments")), "url-templates")
+    for _ in range(MAX_VARIABLE):
+        above = F.aggregate("template", F.array(F.lit(0).cast("bigint")),
+                            lambda hashes, s: F.array_append(hashes, F.xxhash64(F.element_at(hashes, -1), s)))
+        steps = paths.select("host", "segments", F.posexplode(F.arrays_zip(above.alias("node"), F.col("template").alias("child"))).alias(
+            "level", "step")).select("host", "segments", "level", "step.*").where("child IS NOT NULL")
+        variable = F.col("child") == VARIABLE
+        # The node above a variable segment has no other children than that.
+        nodes = (steps.groupBy("host", "node").agg(F.approx_count_distinct("child").alias("children"), F.max(variable).alias("some"), F.min(variable).alias("all"))
+                 .where((F.col("children") > MAX_CHILDREN) | F.col("some")).where(~F.col("all")).select("host", "node"))
+        found = _stored(steps.join(_stored(nodes, "url-nodes"), ["host", "node"]).groupBy("host", "segments").agg(
+            F.collect_set("level").alias("levels")), "url-levels")
+        if found.isEmpty():
             break
-        grown = F.concat("template", F.array(F.when(F.col("children") > MAX_CHILDREN, "*").otherwise(segment)))
-        paths = materialize(paths.join(nodes, ["host", "template"], "left").withColumn(
-            "template", F.when(here & F.col("paths").isNotNull(), grown).otherwise(F.col("template")))
-            .drop("children", "paths"))
-        level += 1
-    rest = F.slice("segments", F.size("template") + 1, F.size("segments"))
-    return paths.withColumn("template", F.array_join(F.concat("template", rest), "/"))
+        paths = _stored(paths.join(found, ["host", "segments"], "left").withColumn("template", F.when(
+            F.col("levels").isNotNull(), F.transform("template", lambda s, i: F.when(F.array_contains("levels", i), VARIABLE).otherwise(s))).otherwise(
+            F.col("template"))).drop("levels"), "url-templates")
+    seen = F.aggregate("template", F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), F.lit(0).alias("end")), lambda x, s: F.struct(
+        (x["n"] + (s == VARIABLE).cast("int")).alias("n"), (x["at"] + 1).alias("at"),
+        F.when((s == VARIABLE) & (x["n"] + 1 == MAX_VARIABLE), x["at"] + 1).otherwise(x["end"]).alias("end")))["end"]
+    whole = F.transform("template", lambda s: F.when(s == VARIABLE, "*").otherwise(s))
+    cut = F.concat(F.slice(whole, F.lit(1), F.col("end")), F.array(F.lit("**")))
+    return paths.withColumn("end", seen).withColumn("template", F.array_join(
+        F.when((F.col("end") > 0) & (F.col("end") < F.size("template")), cut).otherwise(whole), "/")).drop("end")
 
 
 def merged_branches(templates: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:

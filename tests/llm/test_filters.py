@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_search.llm.jobs import page_labels
@@ -116,3 +117,35 @@ def test_token_counts_match_all_segmentations():
 
     for word in ("a", "ab", "abab", "babaab", "aéb", "bbbb", "abaabab"):
         assert trie.count(word.encode()) == -best("▁" + word)[1], word
+
+
+@pytest.mark.parametrize("draw", [lambda k, i: "a", lambda k, i: f"{'abcdefgh'[k % 8]}{'ijklmnop'[k // 8]}{'qrst'[i % 4]}"])
+def test_url_tree_of_very_deep_paths(spark, draw):
+    """Paths as a crawler trap makes them, of up to 500 segments."""
+    urls = ["https://trap.org/" + "/".join(draw(k, i) for i in range(500 - k)) for k in range(64)]
+    pages = spark.createDataFrame([(k, u, k % 2 == 0) for k, u in enumerate(urls)], "page_id long, url string, good boolean")
+    out = judge_urls(pages, pages.select("page_id", "good"), {}).collect()
+    assert len(out) == 64 and {r.verdict for r in out} <= {"allow", "block"}
+    assert all(r.template.startswith("a/a") or r.template == "*/" * 8 + "**" for r in out)
+
+
+def test_titles_below_names_are_variable(spark):
+    word = lambda n: "".join(chr(97 + int(d)) for d in f"{n:04d}")
+    urls = [f"https://blog.org/{word(n // 3)}/{word(n)}/about" for n in range(300)] + ["https://blog.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = judge_urls(pages, pages.selectExpr("page_id", "true AS good"), {}).collect()
+    assert {r.template for r in out} == {"*/*/about", ""}
+
+
+def test_prose_in_other_languages_is_kept(spark):
+    """Made-up sentences in Azerbaijani and Russian, and English words without any function word."""
+    az = "Bu cədvəl bankın müştəriləri haqqında əsas məlumatları saxlayır və hər gün yenilənir. Filiallar üzrə kredit müqavilələri burada göstərilir. "
+    az += "Ödəniş tarixi, faiz dərəcəsi, qalıq məbləğ ayrıca sütunlarda verilib. Hesabat hazırlayan işçilər köhnə sətirləri silməməlidir, çünki onlar arxiv üçün lazımdır. "
+    az += "Yeni filial açılanda onun kodu siyahıya əlavə olunur. Səhv tapan şəxs texniki dəstəyə yazmalı, düzəlişi gözləməlidir."
+    ru = "Эта таблица хранит основные сведения о клиентах банка и обновляется каждый день. Здесь показаны кредитные договоры по всем филиалам. "
+    ru += "Дата платежа, процентная ставка и остаток долга даны в отдельных столбцах. Сотрудники не должны удалять старые строки, потому что они нужны для архива. "
+    ru += "Когда открывается новый филиал, его код добавляют в список. Кто нашёл ошибку, пишет в поддержку и ждёт исправления."
+    stuffed = " ".join(f"cheap{i} watches{i} buy{i}" for i in range(30))
+    docs = spark.createDataFrame(list(enumerate([az, ru, stuffed])), "doc_id long, text string")
+    assert [(r.kept, r.failed_rules) for r in judge(docs).orderBy("doc_id").collect()] == [
+        (True, []), (True, []), (False, ["stop_word_share"])]
