@@ -2,79 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_search.llm.columns import let, words
+from catalog_search.llm.words import BASE, WordHashes, Windows, mixed, slices, texts_of
 from catalog_search.sources.tables import new_output_dir
+from catalog_search.workers import ensure_importable
 
 SLOTS = 128
 SHINGLE_WORDS = 5
-#: Samples with which a slot stays empty with probability e^-8; with eight times as many it is e^-64.
-DRAWS = 8 * SLOTS
-#: Bits of a sample below its slot.
-SLOT_BITS = 56
+BATCH_BYTES = 500_000
+#: Weighted terms whose samples are held at a time (16 MB), and those drawn at a time (caches hold them).
+HELD_TERMS, DRAWN_TERMS = 32_768, 256
+FACTORS = mixed(np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+LOW = np.uint64(2**32 - 1)
 
 
-def _shingles(text: Column) -> Column:
-    """Sorted hashes of all five-word shingles, repeats included; a shorter text is one shingle."""
-    return let(words(text), lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(F.sort_array(
-        F.slice(F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)])),
-                F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))))))
+def weighted_shingles(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's five-word shingles and how often each occurs; a shorter text is one shingle."""
+    h = hashes.of(text.split())
+    n = min(len(h), SHINGLE_WORDS)
+    found = Windows(h).hash(np.arange(len(h) - n + 1), n) if n else h
+    terms, counts = np.unique(found, return_counts=True)
+    return terms, counts.astype(np.float64)
 
 
-def _occurrences(text: Column) -> Column:
-    """One hash per shingle and repeat: the k-th occurrence of a shingle hashes alike in every text."""
-    runs = lambda s: F.filter(F.transform(s, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
-                              lambda e: (e["i"] == 0) | (F.get(s, F.greatest(e["i"] - 1, F.lit(0))) != e["x"]))
-    repeats = lambda e, end: F.when(end - e["i"] == 1, F.array(e["x"])).otherwise(
-        F.transform(F.sequence(e["i"], end - 1), lambda k: F.when(k == e["i"], e["x"]).otherwise(
-            F.xxhash64(e["x"], k - e["i"]))))
-    return let(_shingles(text), lambda s: let(runs(s), lambda firsts: F.when(
-        F.size(firsts) == F.size(s), s).otherwise(F.flatten(F.transform(
-            firsts, lambda e, j: repeats(e, F.coalesce(F.get(firsts, j + 1)["i"], F.size(s))))))))
+def _uniforms(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers strictly between 0 and 1 from each 64-bit hash."""
+    return ((bits >> np.uint64(32)) + 0.5) / 2.0**32, ((bits & LOW) + 0.5) / 2.0**32
 
 
-def _smallest(occurrences: Column, rounds: Column) -> Column:
-    """The smallest sample in each slot after so many rounds, sorted.
+def draw_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rank of each weighted term in each slot, as terms x ``SLOTS``; the smallest rank wins a slot.
 
-    In each round, every occurrence draws one slot and a rank in it.  A sample
-    is slot * 2^56 + round * 2^43 + rank, so earlier rounds come first.
+    Each term has gamma variates r and c (shape 2) and a uniform b in each slot,
+    all fixed by its hash.  A weight w counts as the largest step y <= w of the
+    grid exp(r (t - b)), and the rank is c / (y exp(r)).  Ranks are exponential
+    with rate w, so a term wins in proportion to its weight, and texts whose
+    weights fall on the same step draw the same rank.  As r b and r (1 - b) are
+    independent exponentials, one uniform gives each, and weight 1 needs no grid.
     """
-    draw = lambda r: F.transform(occurrences, lambda x: let(F.xxhash64(x, r), lambda h: (
-        F.shiftleft(h.bitwiseAND(F.lit(SLOTS - 1)), SLOT_BITS) + F.shiftleft(r.cast("bigint"), 43)
-        + F.shiftrightunsigned(h, 21))))
-    slot = lambda x: F.shiftright(x, SLOT_BITS)
-    return let(F.sort_array(F.flatten(F.transform(F.sequence(F.lit(0), rounds - 1), draw))), lambda s: F.filter(
-        s, lambda x, i: (i == 0) | (slot(F.get(s, F.greatest(i - 1, F.lit(0)))) != slot(x))))
-
-
-def signature(text: Column) -> Column:
-    """A weighted sample of the shingles for each slot, as a sorted array; empty for a text without words.
-
-    A shingle weighs as much as it has occurrences.  Each slot keeps the
-    smallest sample over all of them, so two documents agree in a slot with a
-    probability equal to the generalised Jaccard similarity of their shingle
-    counts.  Long texts fill all slots in one round, and short ones get more
-    rounds: enough for ``DRAWS`` samples, and eight times as many if a slot is
-    still empty.
+    bits = mixed(terms[:, None] * FACTORS)
+    u1, u2 = _uniforms(bits)
+    below, above = _uniforms(mixed(bits ^ np.uint64(BASE)))
+    ranks = -np.log(u1 * u2) * below
+    heavy = np.flatnonzero(weights != 1)
+    if len(heavy):
+        rb = -np.log(above[heavy])
+        r = rb - np.log(below[heavy])
+        ranks[heavy] *= np.exp(-r * np.floor((np.log(weights[heavy])[:, None] + rb) / r))
+    return ranks.astype(np.float32)
+
+
+def signatures(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One row of ``SLOTS`` smallest ranks per bag of weighted terms; infinite for an empty bag.
+
+    Two bags agree in a slot with a probability equal to their generalised
+    Jaccard similarity: the sum of the smaller weights over that of the larger.
+    A weighted term that several bags share is drawn once.
     """
-    return let(_occurrences(text), lambda s: F.when(F.size(s) == 0, s).otherwise(let(
-        F.ceil(F.lit(DRAWS) / F.size(s)).cast("int"), lambda rounds: let(_smallest(s, rounds), lambda found: F.when(
-            F.size(found) == SLOTS, found).otherwise(_smallest(s, rounds * 8))))))
-
-
-def fingerprint(samples: Column) -> Column:
-    """A signature as text: two hex digits for the slot and eight for its sample, slot by slot."""
-    return F.array_join(F.transform(samples, lambda x: F.concat(
-        F.lpad(F.lower(F.hex(F.shiftright(x, SLOT_BITS))), 2, "0"),
-        F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(x), F.lit(2**32)))), 8, "0"))), "")
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal slots; 1 for two empty signatures."""
-    filled = F.greatest(F.size(a), F.size(b))
-    return F.when(filled == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / filled)
+    found = np.full((len(bags), SLOTS), np.inf, np.float32)
+    terms, weights = (np.concatenate([bag[k] for bag in bags]) for k in (0, 1))
+    _, first, place = np.unique(terms + weights.view(np.uint64) * np.uint64(BASE), return_index=True, return_inverse=True)
+    ends = np.cumsum([len(bag[0]) for bag in bags])
+    places = [np.sort(place[end - len(bag[0]):end]) for bag, end in zip(bags, ends)]
+    for low in range(0, len(first), HELD_TERMS):
+        held = first[low:low + HELD_TERMS]
+        ranks = np.concatenate([draw_samples(terms[held[a:a + DRAWN_TERMS]], weights[held[a:a + DRAWN_TERMS]])
+                                for a in range(0, len(held), DRAWN_TERMS)])
+        for k, own in enumerate(places):
+            a, b = np.searchsorted(own, (low, low + HELD_TERMS))
+            if a < b:
+                np.minimum(found[k], ranks[own[a:b] - low].min(axis=0), out=found[k])
+    return found
+
+
+def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in slices(batches, BATCH_BYTES):
+        columns = [texts_of(batch.column(name)) for name in ("text", "edited", "next_text")]
+        rows: dict[bytes, int] = {}
+        own, edited, after = ([rows.setdefault(x, len(rows)) for x in column] for column in columns)
+        found = signatures([weighted_shingles(x, hashes) for x in rows])
+        names = [x.astype(">f4").tobytes().hex() if np.isfinite(x[0]) else "" for x in found]
+        near = lambda other: pa.array((found[own] == found[other]).mean(axis=1), pa.float64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("n_chars"), batch.column("edited_sha256"),
+             pa.array([names[k] for k in own], pa.string()), pa.array([names[k] for k in edited], pa.string()),
+             near(edited), near(after)],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -82,8 +102,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     Documents are split into key ranges, and the first document of each range
     also goes to the range before it, so that no task orders all documents.
-    Returns part, place (order within part), doc_id, text, next_text and guest
-    (true for the copies that only serve the range before).
+    Returns part, doc_id, text, next_text and guest (true for the copies that
+    only serve the range before).
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -105,8 +125,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))))
     texts = texts.select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*")
     order = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), F.xxhash64("text"))
-    return (texts.withColumn("next_text", F.lead("text").over(order))
-            .withColumn("place", F.row_number().over(order)))
+    return texts.withColumn("next_text", F.lead("text").over(order))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -116,20 +135,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     as many of the next document (by descending ``doc_id``, the first following
     the last).  Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next (likeness to the edited text
-    and to the next document, 0 to 1).  A null text is an empty one, and equal
-    texts have equal fingerprints.  Rows without a key are left out; rows that
-    share a key follow each other.
+    and to the next document, 0 to 1).  A fingerprint is eight hex digits for
+    each slot, or empty for a text without words; two such texts are alike.  A
+    null text is an empty one, and equal texts have equal fingerprints.  Rows
+    without a key are left out; rows that share a key follow each other.
     """
+    ensure_importable(docs.sparkSession)
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    signed = with_next_text(docs).select(
-        "part", "place", "guest", "doc_id", F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        signature(F.col("text")).alias("own"), signature(edited).alias("edited"))
-    follow = Window.partitionBy("part").orderBy("place")
-    return (signed.withColumn("next", F.lead("own").over(follow)).where(~F.col("guest"))
-            .select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                    fingerprint(F.col("edited")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next")).alias("near_next")))
+    return (with_next_text(docs).where(~F.col("guest"))
+            .select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_text")
+            .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+            .mapInArrow(_compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
+                                  "edited_fingerprint string, near_edited double, near_next double"))

@@ -4,11 +4,12 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from catalog_search.llm import ngram_join
-from catalog_search.llm.fingerprints import fingerprint_documents, likeness, signature
+from catalog_search.llm import fingerprints, ngram_join
+from catalog_search.llm.fingerprints import draw_samples, fingerprint_documents, signatures, weighted_shingles
 from catalog_search.llm.ngram_join import join_similar
 from catalog_search.llm.prefix_tree import similar_links
 from catalog_search.llm.substring_dedup import remove_repeated_passages
+from catalog_search.llm.words import WordHashes
 
 
 def _texts(seed):
@@ -140,15 +141,48 @@ def test_fingerprints(spark):
     assert fingerprint_documents(_frame(spark, texts).limit(0)).count() == 0
 
 
-def test_likeness_weighs_repeated_passages(spark):
+def _likeness(a, b):
+    found = signatures([weighted_shingles(t.encode(), WordHashes()) for t in (a, b)])
+    return (found[0] == found[1]).mean()
+
+
+def test_likeness_weighs_repeated_passages():
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     line = " ".join([words("w", 20)] * 500)
     pairs = [(f"{line} {words('a', 1000)}", f"{line} {words('b', 1000)}", 0.83), (words("a", 8), words("a", 9), 0.8),
              (words("a", 300), words("b", 300), 0.0), ("one", "one", 1.0), ("", "one", 0.0), ("", "", 1.0)]
-    pairs += [(words(f"p{k}x", 16), words(f"p{k}x", 28), 0.5) for k in range(40)]
-    rows = spark.createDataFrame(pairs, "a string, b string, want double").select(
-        "a", "want", signature(F.col("a")).alias("sa"), signature(F.col("b")).alias("sb")).select(
-        "a", "want", F.size("sa").alias("slots"), likeness(F.col("sa"), F.col("sb")).alias("found")).collect()
-    assert all(r.slots == (128 if r.a else 0) and abs(r.found - r.want) < 0.2 for r in rows)
-    assert abs(sum(r.found for r in rows[6:]) / 40 - 0.5) < 0.03
-    assert abs(rows[0].found - 0.83) < 0.12
+    assert all(abs(_likeness(a, b) - want) < 0.12 for a, b, want in pairs)
+    near = [_likeness(words(f"p{k}x", 16), words(f"p{k}x", 28)) for k in range(40)]
+    assert abs(sum(near) / 40 - 0.5) < 0.03
+
+
+def test_collision_rate_is_generalised_jaccard_similarity():
+    rng = np.random.default_rng(3)
+    for top in (1.5, 4.0, 60.0):
+        found, want = [], []
+        for _ in range(150):
+            terms = rng.integers(0, 2**63, 12).astype(np.uint64)
+            a, b = rng.uniform(0.2, top, (2, 12))
+            one, two = signatures([(terms, a), (terms, b)])
+            found.append((one == two).mean())
+            want.append(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+        assert abs(np.mean(found) - np.mean(want)) < 0.015
+        assert np.std(np.subtract(found, want)) < 0.06
+
+
+def test_terms_win_slots_in_proportion_to_their_weights():
+    weights = np.array([1.0, 2.0, 5.5])
+    rng = np.random.default_rng(4)
+    ranks = np.concatenate([draw_samples(rng.integers(0, 2**63, 3).astype(np.uint64), weights) for _ in range(300)], axis=1)
+    assert np.allclose(ranks.mean(axis=1) * weights, 1, atol=0.03)
+    assert np.allclose(np.bincount(ranks.argmin(axis=0)) / ranks.shape[1], weights / weights.sum(), atol=0.01)
+
+
+def test_signatures_do_not_depend_on_how_terms_are_held(monkeypatch):
+    texts = [t.encode() for t in _texts(6) if t]
+    bags = [weighted_shingles(t, WordHashes()) for t in texts]
+    want = signatures(bags)
+    monkeypatch.setattr(fingerprints, "HELD_TERMS", 100)
+    monkeypatch.setattr(fingerprints, "DRAWN_TERMS", 7)
+    assert (signatures(bags) == want).all()
+    assert all((signatures([bag])[0] == row).all() for bag, row in zip(bags, want))
