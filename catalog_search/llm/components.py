@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_search.sources.tables import materialize
+from catalog_search.sources.tables import materialize, written
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -13,7 +13,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if not large:
         both = both.where("b < a")
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Written out, so that the join can split the edges of a node that very many others link to.
+    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours")
     linked = both.join(least, "a")
     links = linked.where("b > a") if large else linked.where("b != m").select("m", "b").union(
         linked.select("m", F.col("a").alias("b")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalog_search.llm.components import connected_components
 from catalog_search.llm.prefix_tree import similar_links
 from catalog_search.llm.words import WordHashes, Windows, mixed, signed, slices, texts_of
-from catalog_search.sources.tables import new_output_dir
+from catalog_search.sources.tables import written
 from catalog_search.workers import ensure_importable
 
 SHINGLE_WORDS = 5
@@ -101,12 +101,6 @@ def _linker(percent: int) -> Callable:
     return link
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _neighbours(sets: DataFrame) -> DataFrame:
     """Edges from each set to the smallest one in each of its bands.
 
@@ -114,8 +108,9 @@ def _neighbours(sets: DataFrame) -> DataFrame:
     and sets that share any band are connected.
     """
     bands = sets.select("set", F.explode("bands").alias("band"))
-    leaders = (bands.groupBy("band").agg(F.min("set").alias("leader"), F.max("set").alias("other"))
-               .where("leader != other").select("band", "leader"))
+    # Written out, so that the join can split a band that very many sets share.
+    leaders = written(bands.groupBy("band").agg(F.min("set").alias("leader"), F.max("set").alias("other"))
+                      .where("leader != other").select("band", "leader"), "band-leaders")
     return (bands.join(leaders, "band").where("set != leader")
             .select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct())
 
@@ -155,21 +150,21 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     ensure_importable(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    sketches = _stored(texts.mapInArrow(
+    sketches = written(texts.mapInArrow(
         _sketches, "doc_id bigint, n_shingles bigint, set bigint, bands array<bigint>"), "set-sketches")
     filled = sketches.where("set IS NOT NULL")
-    firsts = _stored(filled.groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
+    firsts = written(filled.groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
                      "set-firsts")
     blocks = connected_components(_neighbours(filled.select("set", "bands").distinct()))
     wanted = blocks.withColumnsRenamed({"node": "set", "root": "block"}).join(firsts, "set").select(
         F.col("first_doc").alias("doc_id"), "set", "block", "copies")
     members = texts.join(wanted, "doc_id").select("block", "set", "copies", "text").mapInArrow(
         _members, "block bigint, set bigint, copies bigint, shingles binary").dropDuplicates(["set"])
-    links = _stored(_links(_stored(members, "set-members"), percent), "links")
-    roots = _stored(connected_components(links.select("a", "b")), "components").withColumnRenamed("node", "set")
+    links = written(_links(written(members, "set-members"), percent), "links")
+    roots = written(connected_components(links.select("a", "b")), "components").withColumnRenamed("node", "set")
     matches = links.groupBy(F.col("a").alias("set")).agg(F.sum("matches").alias("matches"))
     ids = roots.join(firsts, "set").groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = _stored(firsts.join(roots, "set", "left").join(ids, "root", "left").join(matches, "set", "left").select(
+    named = written(firsts.join(roots, "set", "left").join(ids, "root", "left").join(matches, "set", "left").select(
         "set", F.coalesce("component_id", "first_doc").alias("component_id"),
         (F.coalesce("matches", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "set-components")
     return sketches.join(named, "set", "left").select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalog_search.llm.columns import versions
 from catalog_search.llm.words import WordHashes, Windows, signed, slices, texts_of
-from catalog_search.sources.tables import new_output_dir
+from catalog_search.sources.tables import written
 from catalog_search.workers import ensure_importable
 
 PASSAGE_WORDS = 50
@@ -129,12 +129,6 @@ def _remove(length: int) -> Callable:
     return remove
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Windows of each text that a document with a smaller key holds, as runs with their first holder.
 
@@ -143,21 +137,21 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     whole is settled by one hash; only runs that differ around the same phrase
     are compared window by window.
     """
-    found = _stored(texts.mapInArrow(
+    found = written(texts.mapInArrow(
         _find_phrases(length), f"doc_id bigint, version bigint, {SPAN}, phrase bigint, passage bigint"), "phrases")
-    recurring = _stored(
+    recurring = written(
         found.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                     (F.min("passage") != F.max("passage")).alias("varied"))
         .where("a < b").select("phrase", "varied"), "recurring-phrases")
-    found = _stored(found.join(recurring, "phrase").drop("phrase"), "phrase-places")
-    firsts = _stored(found.groupBy("passage").agg(F.min("doc_id").alias("first_doc")), "first-holders")
+    found = written(found.join(recurring, "phrase").drop("phrase"), "phrase-places")
+    firsts = written(found.groupBy("passage").agg(F.min("doc_id").alias("first_doc")), "first-holders")
     found = found.join(firsts, "passage")
     whole = found.where("doc_id > first_doc").select("doc_id", "version", "start", "windows", "first_doc")
     open_runs = found.where("doc_id = first_doc AND varied").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
-    single = _stored(texts.join(open_runs, ["doc_id", "version"]).mapInArrow(
+    single = written(texts.join(open_runs, ["doc_id", "version"]).mapInArrow(
         _hash_windows(length), "doc_id bigint, version bigint, start int, window bigint"), "single-windows")
-    seen = _stored(single.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("b"))
+    seen = written(single.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("b"))
                    .where("first_doc < b").drop("b"), "repeated-windows")
     single = single.join(seen, "window").where("doc_id > first_doc").select(
         "doc_id", "version", "start", F.lit(1).alias("windows"), "first_doc")
