@@ -13,6 +13,7 @@ from catalog_search.operators import ingest as ing
 from catalog_search.operators.search import distinct_asks
 from catalog_search.sources.store import Store, max_text_id
 from catalog_search.sources.tables import ITEM_FIELDS, materialize, new_output_dir, read_table, utc_month
+from catalog_search.sources.vector_cache import CachedEmbedder
 from catalog_search.sources.versions import VersionedStore
 
 
@@ -56,6 +57,20 @@ def embed_questions(spark: SparkSession, data_dir: str, dims: int = DEFAULT_DIMS
     return HashedTokenEmbedder(dims, model).embed(asks, "question").select("ask_id", "model", "dims", "embedding")
 
 
+def embed_requests(spark: SparkSession, data_dir: str, embedder=None, cache_dir: str | None = None) -> DataFrame:
+    """Vectors for the items of all accepted requests, without embedding a description again that the store has.
+
+    The cache in ``cache_dir`` first takes in the stored descriptions.  With the folder of an
+    earlier run, the model only sees descriptions that are new since.  ``reused`` tells which
+    items needed no model.
+    """
+    cached = CachedEmbedder(embedder or HashedTokenEmbedder(), cache_dir or new_output_dir(spark, "vector-cache"))
+    cached.embed(read_table(spark, data_dir, "item_texts").select("description"), "description")
+    items = ing.accepted_items(read_table(spark, data_dir, "ingest_payloads"))
+    return cached.embed(items, "description", reused_col="reused").select(
+        "payload_id", "item_no", "model", "dims", "embedding", "reused")
+
+
 def ingest_items(spark: SparkSession, data_dir: str, embedder=None, out_dir: str | None = None) -> DataFrame:
     """The ingest job over the logged request bodies.
 
