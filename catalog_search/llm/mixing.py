@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_search.llm.columns import uniform, words
-from catalog_search.sources.tables import new_output_dir
+from catalog_search.sources.tables import written
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (3, 1, 2)
-#: Documents that one window of the budget search holds, on average.
-SLICE_ROWS = 5_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5,
@@ -37,7 +35,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, tot
     s = s.withColumn("open_rate", F.when(share < F.col("cap"), left / rest))
     open_rate = F.first("open_rate", ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return s.select("source", "source_size", "n_rows", F.least(
+    return s.select("source", "source_size", F.least(
         F.col("cap"), F.coalesce(open_rate * F.col("weight"), F.col("cap"))).alias("target"))
 
 
@@ -54,32 +52,27 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     Each document draws an exponential key, scaled by its quality, that depends
     on nothing but its key, text and ``seed``.  A source takes as many complete
     epochs as its target holds, then documents by ascending key until the rest
-    of its budget is met (the last one where that comes nearer).  Keys fall
-    into slices of about ``SLICE_ROWS`` documents; slice totals locate the
-    budget's end, and documents are summed only within their slice, so a source
-    with most of the rows is spread over many tasks.
+    of its budget is met (the last one where that comes nearer).  Sorting by
+    source and key deals the documents into even slices, whatever their quality;
+    slice totals locate the budget's end, and documents are summed only within
+    their slice, so a source with most of the rows is spread over many tasks.
 
     Returns doc_id, version (hash of the text), source, size (words),
     source_size, target, copies and taken (words, repeats counted), one row per
     input row.  A null text has no words; a null source is a source of its own,
     last in order.
     """
-    spark = docs.sparkSession
     size = F.size(words(F.col("text"))).cast("long")
     draw = docs.select("doc_id", F.xxhash64("text").alias("version"), "source", size.alias("size"),
                        default_quality(F.col("text"), size).alias("quality"))
     key = -F.log(uniform(F.xxhash64("doc_id", "version", F.lit(seed)))) / F.col("quality")
-    path = new_output_dir(spark, "draw")
-    draw.select("doc_id", "version", "source", "size", key.alias("key")).write.parquet(path)
-    draw = spark.read.parquet(path)
-    path = new_output_dir(spark, "targets")
-    source_targets(draw.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")),
-                   weights, total_share, max_epochs).write.parquet(path)
-    targets = spark.read.parquet(path)
+    draw = written(draw.select("doc_id", "version", "source", "size", key.alias("key")), "draw")
+    targets = written(source_targets(draw.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                     weights, total_share, max_epochs), "targets")
+    draw = written(draw.repartitionByRange("source", "key", "doc_id", "version")
+                   .withColumn("slice", F.spark_partition_id()), "sorted-draw")
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
-    slice_no = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("t.n_rows") / SLICE_ROWS)).cast("int")
-    draw = (draw.alias("d").join(targets.alias("t"), same("d", "t"))
-            .select("d.*", "t.source_size", "t.target", slice_no.alias("slice")))
+    draw = draw.alias("d").join(targets.alias("t"), same("d", "t")).select("d.*", "t.source_size", "t.target")
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (draw.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
               .select("source", "slice", F.coalesce(F.sum("slice_size").over(upto), F.lit(0)).alias("before")))
