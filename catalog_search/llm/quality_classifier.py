@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_search.llm.columns import words
-from catalog_search.sources.tables import new_output_dir
+from catalog_search.sources.tables import written
 
 TEXT_FEATURES, PAGE_FEATURES = 2**16, 2**10
-#: Bounds of the samples that the classifiers are fitted on.
-MAX_LABELLED, MAX_UNLABELLED = 10_000, 10_000
+#: Bounds of the labelled and pseudo-labelled rows that a classifier is fitted on.
+MAX_LABELLED, MAX_PSEUDO = 10_000, 10_000
 #: Files that the training sample is spread over.
 FIT_TASKS = 4
 HELD_OUT = 5  # every fifth labelled document calibrates the scores
@@ -59,56 +59,55 @@ def _sample(rows: DataFrame, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
 
 
+def _examples(table: DataFrame, chosen: DataFrame, on: list[str]) -> DataFrame:
+    """The features of the ``chosen`` documents (few enough to broadcast), each text once."""
+    return table.join(F.broadcast(chosen), on).dropDuplicates(["doc_id", "version"])
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, rounds: int = 2, confident: float = 3.0,
-                    max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED,
+                    max_labelled: int = MAX_LABELLED, max_pseudo: int = MAX_PSEUDO,
                     min_score: float = 0.5) -> DataFrame:
     """Probability that each document is good, from its text and its metadata.
 
     ``labels`` has doc_id and good (boolean).  Two logistic regressions start
-    from the labelled sample.  In each round either one labels the unlabelled
-    documents of which it is sure (log odds beyond ``confident``) for the other
-    one to learn from.  A held-out fifth of the labelled sample calibrates both
-    scores, and their calibrated log odds add up, less the prior counted twice.
-
-    Fitting reads at most ``max_labelled`` and ``max_unlabelled`` documents;
-    every document is scored.  Returns doc_id, score, text_score, page_score and
-    kept (``score >= min_score``), one row per input row.  Without labels of both
-    kinds every score is null and every document is kept.
+    from the labelled documents.  In each round either one judges all unlabelled
+    documents and labels those of which it is sure (log odds beyond
+    ``confident``) for the other one to learn from.  A held-out fifth of the
+    labelled documents calibrates both scores, and their calibrated log odds add
+    up, less the prior counted twice.
+
+    A fit reads at most ``max_labelled`` labelled and ``max_pseudo``
+    pseudo-labelled documents, those whose keys hash lowest.  Returns doc_id,
+    score, text_score, page_score and kept (``score >= min_score``), one row per
+    input row.  Without labels of both kinds every score is null and every
+    document is kept.
     """
-    spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(
         F.min("good").cast("double").alias("label"))
-    known = _sample(known, max_labelled)
-    keys = _sample(docs.where("doc_id IS NOT NULL").select("doc_id"), max_labelled + max_unlabelled).distinct()
-    chosen = F.broadcast(keys.join(known, "doc_id", "full"))  # at most 2 * max_labelled + max_unlabelled keys
-    path = new_output_dir(spark, "training-sample")
-    rows = docs.select("doc_id", "text", "lang", "source").join(chosen, "doc_id")
-    labelled = rows.select("doc_id", "label").distinct()
-    features(rows).join(F.broadcast(labelled), "doc_id").withColumn(
-        "held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(HELD_OUT)) == 0).repartition(
-        FIT_TASKS, "doc_id").write.parquet(path)
-    pool = spark.read.parquet(path)
-    scored = features(docs)
-    if pool.where("label IS NOT NULL").groupBy("held_out").agg(F.count_distinct("label").alias("n")).where(
-            "n = 2").count() < 2:
+    known = written(_sample(known, max_labelled), "known-labels")
+    scored = written(features(docs), "features")
+    pool = written(_examples(scored, known, ["doc_id"]).withColumn(
+        "held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(HELD_OUT)) == 0).repartition(FIT_TASKS, "doc_id"),
+        "labelled-sample")
+    if pool.groupBy("held_out").agg(F.count_distinct("label").alias("n")).where("n = 2").count() < 2:
         nothing = F.lit(None).cast("double")
         return scored.select("doc_id", nothing.alias("score"), nothing.alias("text_score"),
                              nothing.alias("page_score"), F.lit(True).alias("kept"))
-    train = pool.where("label IS NULL OR NOT held_out")
-    taught = {view: F.col("label") for view in VIEWS}
+    own = pool.where("NOT held_out").select("text_x", "page_x", F.col("label").alias("text_y"), F.col("label").alias("page_y"))
+    unlabelled = scored.where("doc_id IS NOT NULL").join(F.broadcast(known), "doc_id", "left_anti")
+    train = own
     for k in range(rounds + 1):
-        models = {v: _fit(train.withColumn("y", taught[v]).where("y IS NOT NULL"), f"{v}_x", "y") for v in VIEWS}
+        models = {v: _fit(train.where(f"{v}_y IS NOT NULL"), f"{v}_x", f"{v}_y") for v in VIEWS}
         if k < rounds:
-            sure = train
+            judged = unlabelled
             for v in VIEWS:
-                sure = _margin(sure, models[v], f"{v}_m")
+                judged = _margin(judged, models[v], f"{v}_m")
             opinion = {v: F.when(F.abs(f"{v}_m") > confident, (F.col(f"{v}_m") > 0).cast("double")) for v in VIEWS}
-            path = new_output_dir(spark, "pseudo-labels")
-            sure.select("label", "text_x", "page_x", F.coalesce("label", opinion["page"]).alias("text_y"),
-                        F.coalesce("label", opinion["text"]).alias("page_y")).write.parquet(path)
-            train = spark.read.parquet(path)
-            taught = {v: F.col(f"{v}_y") for v in VIEWS}
-    held = pool.where("label IS NOT NULL AND held_out")
+            sure = written(judged.select("doc_id", "version", opinion["page"].alias("text_y"), opinion["text"].alias("page_y"))
+                           .where("text_y IS NOT NULL OR page_y IS NOT NULL").distinct(), "pseudo-labels")
+            taught = _examples(scored, _sample(sure, max_pseudo), ["doc_id", "version"])
+            train = written(own.unionByName(taught.select(own.columns)).repartition(FIT_TASKS), "training-sample")
+    held = pool.where("held_out")
     odds: dict[str, Column] = {}
     for v in VIEWS:
         held = _margin(held, models[v], f"{v}_m")
