@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catalog_search.functions.vectors import all_finite, cosine_distance, l2_distance, norm
 from catalog_search.operators.knn_kernel import blocked_topk
-from catalog_search.sources.tables import HIT_FIELDS
+from catalog_search.sources.tables import HIT_FIELDS, materialize
 
 DEFAULT_TOP_K = 12
 
@@ -36,12 +36,16 @@ def validate_questions(asks: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataF
 
 def answerable_questions(asks: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Questions with status 'ok': ``ask_id, question, k, model, embedding``."""
-    k = F.coalesce(F.col("top_k"), F.lit(default_k)).cast("int")
     # Repeated log rows are exact copies, so filtering before removing them
     # is the same and shuffles less.
+    return distinct_asks(_answerable_rows(asks, default_k))
+
+
+def _answerable_rows(asks: DataFrame, default_k: int) -> DataFrame:
+    k = F.coalesce(F.col("top_k"), F.lit(default_k)).cast("int")
     ok = asks.filter((F.coalesce(F.col("top_k"), F.lit(0)) >= 0) & F.col("question").isNotNull()
                      & F.col("embedding").isNotNull() & F.col("model").isNotNull())
-    return distinct_asks(ok).select("ask_id", "question", k.alias("k"), "model", "embedding")
+    return ok.select("ask_id", "question", k.alias("k"), "model", "embedding")
 
 
 def search_candidates(vectors: DataFrame, texts: DataFrame, metric: str = "l2") -> DataFrame:
@@ -70,15 +74,17 @@ def knn(asks: DataFrame, vectors: DataFrame, texts: DataFrame, metric: str = "l2
     are searched once, for the largest ``k`` among them, and each ask keeps
     its own first ``k`` rows of that shared result.
     """
-    qs = answerable_questions(asks, default_k).filter(F.col("k") > 0)
+    # Copies of a log row change neither the smallest key nor the largest k,
+    # so they are removed after the vectors have been left behind.
+    qs = _answerable_rows(asks, default_k).filter(F.col("k") > 0)
     if metric == "cosine":
         qs = qs.filter(norm(F.col("embedding")) > 0)
-    reps = qs.groupBy("model", "embedding").agg(F.min("ask_id").alias("qid"), F.max("k").alias("k"))
+    reps = materialize(qs.groupBy("model", "embedding").agg(F.min("ask_id").alias("qid"), F.max("k").alias("k")))
     queries = reps.select("qid", "k", "model", F.size("embedding").alias("n"), "embedding")
     points = search_candidates(vectors, texts, metric)
     hits = blocked_topk(queries, points, ["model", "n"], metric=metric, **block_opts)
-    owners = qs.select("ask_id", "k", "model", "embedding").join(
-        reps.select("model", "embedding", "qid"), ["model", "embedding"]).select("ask_id", "k", "qid")
+    owners = distinct_asks(qs.select("ask_id", "k", "model", "embedding").join(
+        reps.select("model", "embedding", "qid"), ["model", "embedding"]).select("ask_id", "k", "qid"))
     return (owners.join(hits, "qid").filter(F.col("rank") <= F.col("k"))
             .select("ask_id", "rank", "text_id", "distance"))
 
