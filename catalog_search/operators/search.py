@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_search.functions.vectors import all_finite, cosine_distance, l2_distance, norm
-from catalog_search.operators.knn_kernel import blocked_topk
+from catalog_search.operators.knn_kernel import blocked_topk, merge_partial
 from catalog_search.sources.tables import HIT_FIELDS, materialize
 
 DEFAULT_TOP_K = 12
@@ -125,13 +125,20 @@ def knn_single(asks: DataFrame, vectors: DataFrame, texts: DataFrame, ask_id: in
 
 def similar_items(vectors: DataFrame, texts: DataFrame, model: str = "vecmodel-m64", k: int = DEFAULT_TOP_K,
                   **block_opts) -> DataFrame:
-    """For each searchable text of ``model``, its ``k`` nearest other texts by Euclidean distance."""
+    """For each searchable text of ``model``, its ``k`` nearest other texts by Euclidean distance.
+
+    Texts with equal vectors share one search for ``k`` + 1 texts, from which each leaves out itself.
+    """
     emb = F.col("embedding")
-    pts = (vectors.filter((F.col("model") == F.lit(model)) & emb.isNotNull()
-                          & (F.size(emb) == F.col("dims")) & all_finite(emb))
-           .join(texts.select("text_id"), "text_id", "left_semi")
-           .select("text_id", "embedding", F.size(emb).alias("n"))
-           .dropDuplicates(["text_id", "embedding"]))
-    queries = pts.select(F.col("text_id").alias("qid"), F.lit(k).alias("k"), "n", "embedding")
-    hits = blocked_topk(queries, pts, ["n"], metric="l2", exclude_self=True, **block_opts)
-    return hits.select(F.col("qid").alias("text_id"), "rank", F.col("text_id").alias("neighbor_id"), "distance")
+    pts = materialize(vectors.filter((F.col("model") == F.lit(model)) & emb.isNotNull()
+                                     & (F.size(emb) == F.col("dims")) & all_finite(emb))
+                      .join(texts.select("text_id"), "text_id", "left_semi")
+                      .select("text_id", "embedding", F.size(emb).alias("n"))
+                      .dropDuplicates(["text_id", "embedding"]))
+    reps = materialize(pts.select("n", "embedding").distinct().withColumn("qid", F.monotonically_increasing_id()))
+    hits = blocked_topk(reps.withColumn("k", F.lit(k + 1)), pts, ["n"], metric="l2", **block_opts)
+    others = (pts.select("text_id", "n", "embedding").join(reps, ["n", "embedding"])
+              .select("qid", F.col("text_id").alias("owner")).join(hits, "qid").filter("owner != text_id"))
+    # A text with several vectors takes the nearest over all of them.
+    near = merge_partial(others.select(F.col("owner").alias("qid"), "text_id", "distance"), k, k)
+    return near.select(F.col("qid").alias("text_id"), "rank", F.col("text_id").alias("neighbor_id"), "distance")
