@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +106,9 @@ def versioned_ingest(spark: SparkSession, data_dir: str, embedder=None, out_dir:
         new = ing.assign_text_ids(items.where(F.col("month") == month), start_after=last)
         runs.append((store.commit(texts=new, vectors=new), month, n))
         last += n
-    return reduce(DataFrame.unionByName, [_described(store, *run) for run in runs])
+    # One version at a time, so that no plan spans the files of all versions.
+    described = [_described(store, *run) for run in runs]
+    return spark.createDataFrame([version.first() for version in described], described[0].schema)
 
 
 def _described(store: VersionedStore, version: int, month: date | None, n_new: int) -> DataFrame:

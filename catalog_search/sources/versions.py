@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,11 +73,10 @@ class VersionedStore:
         return version + 1
 
     def _read(self, part: str, version: int | None) -> DataFrame:
+        # One scan for all folders of a part: Spark reads the small files of many runs together.
         folders = self.folders(version)
-        read = lambda name: [self.spark.read.schema(PARTS[name][0]).parquet(path) for path in folders[name]]
-        rows = reduce(DataFrame.unionByName, read(part))
-        deleted = read("deleted")
-        return rows.join(reduce(DataFrame.unionByName, deleted), "text_id", "left_anti") if deleted else rows
+        read = lambda name: self.spark.read.schema(PARTS[name][0]).parquet(*folders[name])
+        return read(part).join(read("deleted"), "text_id", "left_anti") if folders["deleted"] else read(part)
 
     def texts(self, version: int | None = None) -> DataFrame:
         return self._read("texts", version)
