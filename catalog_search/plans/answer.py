@@ -84,7 +84,8 @@ def hot_questions(spark: SparkSession, data_dir: str, model: str = "vecmodel-m64
     """Every question text by how often it is asked, with an answer and its tables, to cache answers."""
     asks, vectors, texts = _inputs(spark, data_dir)
     ranked = materialize(ans.question_counts(asks, model))
-    chosen = asks.join(ranked.select("ask_id"), "ask_id", "left_semi").withColumn("top_k", F.lit(srch.DEFAULT_TOP_K))
+    # Kept, since search and answers read them several times: one shuffle of the questions' vectors.
+    chosen = materialize(asks.join(ranked.select("ask_id"), "ask_id", "left_semi").withColumn("top_k", F.lit(srch.DEFAULT_TOP_K)))
     answers = ans.answer(chosen, srch.knn(chosen, vectors, texts, "l2"), texts, generator).select(
         "ask_id", "answer", ans.hit_tables("references").alias("hit_tables"))
     return ranked.join(answers, "ask_id", "left").select(
