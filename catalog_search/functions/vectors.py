@@ -22,6 +22,12 @@ def usable_vector(model: Column, embedding: Column, dims: Column, want_model: st
     return F.coalesce(ok, F.lit(False))
 
 
+def vector_digest(model: Column, vec: Column) -> Column:
+    """128 bits that stand for a model's vector where rows are only matched by it: hashes of its numbers in either order."""
+    n = F.size(vec)
+    return F.struct(F.xxhash64(model, n, vec).alias("a"), F.xxhash64(F.reverse(vec), n, model).alias("b"))
+
+
 def l2_distance(a: Column, b: Column) -> Column:
     """Euclidean distance in double; null when the lengths differ."""
     sq = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))

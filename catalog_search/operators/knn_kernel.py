@@ -270,7 +270,8 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     ``queries``: group_cols + ``qid bigint, k int, embedding``; a qid may have
     several rows (scored by its best row).  ``points``: group_cols +
     ``text_id bigint, embedding``; a text_id may have several rows (scored by
-    its best row).  Returns ``qid, text_id, distance, rank`` with rank 1..k by
+    its best row), or distinct vectors as ``by_vector`` returns them for the largest
+    ``k`` + 1.  Returns ``qid, text_id, distance, rank`` with rank 1..k by
     (distance, text_id), whatever the largest ``k``.  An optional int column ``tag`` on the queries is carried
     to the partial lists; ``merge=False`` returns those per-group lists
     (``qid, text_id, distance, rank, tag``) unmerged.  With ``decimals``, distances are
@@ -286,7 +287,10 @@ def blocked_topk(queries: DataFrame, points: DataFrame, group_cols: list[str], m
     if n_queries is None:
         n_queries = int(q_stats["n"])
     max_k = int(q_stats["k"] or 0)
-    vectors = materialize(by_vector(points, group_cols, max_k + 1)) if n_queries else None
+    if "text_ids" in points.columns:
+        vectors = points
+    else:
+        vectors = materialize(by_vector(points, group_cols, max_k + 1)) if n_queries else None
     if n_points is None:
         n_points = vectors.count() if n_queries else 0
     if n_queries == 0 or n_points == 0:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_search.functions.vectors import all_finite, cosine_distance, l2_distance, norm
+from catalog_search.functions.vectors import all_finite, cosine_distance, l2_distance, norm, vector_digest
 from catalog_search.operators.knn_kernel import blocked_topk, merge_partial
 from catalog_search.sources.tables import HIT_FIELDS, materialize
 
@@ -66,28 +66,75 @@ def search_candidates(vectors: DataFrame, texts: DataFrame, metric: str = "l2")
     return c
 
 
+class Candidates:
+    """The distinct vectors that search may return, each with the first of the texts that have it.
+
+    Texts are matched by digests of their vectors, so that a vector itself is shuffled once,
+    after its copies in a task have been removed.  Searches that share an object share this work.
+    """
+
+    def __init__(self, vectors: DataFrame, texts: DataFrame, metric: str = "l2"):
+        emb = F.col("embedding")
+        usable = vectors.filter(F.col("model").isNotNull() & emb.isNotNull() & all_finite(emb))
+        if metric == "cosine":
+            usable = usable.filter(norm(emb) > 0)
+        self._vectors, self._texts, self._n, self._found = usable, texts.select("text_id"), 0, None
+
+    def first(self, n: int) -> DataFrame:
+        """``model, n, hash, embedding, text_ids``: with at least ``n`` of a vector's smallest keys, if it has as many."""
+        if self._found is None or n > self._n:
+            digest = vector_digest(F.col("model"), F.col("embedding")).alias("digest")
+            place = F.dense_rank().over(Window.partitionBy("digest").orderBy("text_id"))
+            owners = (self._vectors.select("text_id", digest).join(self._texts, "text_id", "left_semi")
+                      .withColumn("place", place).filter(F.col("place") <= F.lit(n))
+                      .groupBy("digest").agg(F.sort_array(F.collect_set("text_id")).alias("text_ids")))
+            distinct = self._vectors.select("model", "embedding").distinct().select("model", "embedding", digest)
+            self._found = materialize(distinct.join(owners, "digest").select(
+                "model", F.size("embedding").alias("n"), F.xxhash64("embedding").alias("hash"), "embedding", "text_ids"))
+            self._n = n
+        return self._found
+
+
+def shared_knn(asks: DataFrame, candidates: Candidates, metric: str = "l2", default_k: int = DEFAULT_TOP_K,
+               **block_opts) -> tuple[DataFrame, DataFrame]:
+    """The hits of all answerable questions, once for those that must have the same.
+
+    Questions with equal vectors and the same ``k`` (a popular question asked many times) have
+    the same hits.  Returns ``ask_id, leader`` for every question, where ``leader`` is the first
+    such ask, and the hits of the leaders: ``ask_id, rank, text_id, distance``.
+    """
+    qs = _answerable_rows(asks, default_k)
+    if metric == "cosine":
+        qs = qs.filter(norm(F.col("embedding")) > 0)
+    # Leaders that differ in k alone share one search, for the largest k among them.
+    same = Window.partitionBy("model", "embedding")
+    leaders = materialize(qs.groupBy("model", "embedding", "k").agg(F.min("ask_id").alias("leader"))
+                          .withColumn("qid", F.min("leader").over(same)).withColumn("most", F.max("k").over(same)))
+    # Copies of a log row are removed after the vectors have been left behind.
+    digest = vector_digest(F.col("model"), F.col("embedding")).alias("digest")
+    owners = distinct_asks(qs.select("ask_id", "k", digest)).join(
+        leaders.select("k", digest, "leader"), ["digest", "k"]).select("ask_id", "leader")
+    queries = leaders.filter("leader = qid AND most > 0").select(
+        "qid", F.col("most").alias("k"), "model", F.size("embedding").alias("n"), "embedding")
+    most = queries.agg(F.max("k")).first()[0] or 0
+    hits = blocked_topk(queries, candidates.first(most + 1), ["model", "n"], metric=metric, **block_opts)
+    return owners, leaders.select("leader", "k", "qid").join(hits, "qid").filter(F.col("rank") <= F.col("k")).select(
+        F.col("leader").alias("ask_id"), "rank", "text_id", "distance")
+
+
+def for_every_ask(owners: DataFrame, shared: DataFrame) -> DataFrame:
+    """Rows of leaders (in ``ask_id``), repeated for every question that a leader stands for."""
+    return owners.join(shared.withColumnRenamed("ask_id", "leader"), "leader").drop("leader")
+
+
 def knn(asks: DataFrame, vectors: DataFrame, texts: DataFrame, metric: str = "l2",
         default_k: int = DEFAULT_TOP_K, **block_opts) -> DataFrame:
     """``ask_id, rank, text_id, distance`` for every answerable question.
 
     Each question gets its own ``k`` (top_k, default 12; 0 gives no rows).
-    Questions with identical vectors (a popular question asked many times)
-    are searched once, for the largest ``k`` among them, and each ask keeps
-    its own first ``k`` rows of that shared result.
     """
-    # Copies of a log row change neither the smallest key nor the largest k,
-    # so they are removed after the vectors have been left behind.
-    qs = _answerable_rows(asks, default_k).filter(F.col("k") > 0)
-    if metric == "cosine":
-        qs = qs.filter(norm(F.col("embedding")) > 0)
-    reps = materialize(qs.groupBy("model", "embedding").agg(F.min("ask_id").alias("qid"), F.max("k").alias("k")))
-    queries = reps.select("qid", "k", "model", F.size("embedding").alias("n"), "embedding")
-    points = search_candidates(vectors, texts, metric)
-    hits = blocked_topk(queries, points, ["model", "n"], metric=metric, **block_opts)
-    owners = distinct_asks(qs.select("ask_id", "k", "model", "embedding").join(
-        reps.select("model", "embedding", "qid"), ["model", "embedding"]).select("ask_id", "k", "qid"))
-    return (owners.join(hits, "qid").filter(F.col("rank") <= F.col("k"))
-            .select("ask_id", "rank", "text_id", "distance"))
+    found = shared_knn(asks, Candidates(vectors, texts, metric), metric, default_k, **block_opts)
+    return for_every_ask(*found).select("ask_id", "rank", "text_id", "distance")
 
 
 def with_hit_fields(hits: DataFrame, texts: DataFrame) -> DataFrame:
