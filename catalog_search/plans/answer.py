@@ -38,45 +38,41 @@ def context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("text_id", item_context_line().alias("line"))
 
 
-def _ordered_hits(spark: SparkSession, data_dir: str):
+def _shared_hits(spark: SparkSession, data_dir: str):
     asks, vectors, texts = _inputs(spark, data_dir)
-    hits = srch.knn(asks, vectors, texts, "l2")
-    return asks, texts, ans.tables_first(hits, texts)
+    return asks, texts, *srch.shared_knn(asks, srch.Candidates(vectors, texts))
 
 
 def tables_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, ordered = _ordered_hits(spark, data_dir)
-    return ordered.select("ask_id", "position", "rank", "text_id", "obj_type")
+    _, texts, owners, hits = _shared_hits(spark, data_dir)
+    ordered = ans.tables_first(hits, texts).select("ask_id", "position", "rank", "text_id", "obj_type")
+    return srch.for_every_ask(owners, ordered)
 
 
-def _contexts(spark: SparkSession, data_dir: str):
-    asks, texts, ordered = _ordered_hits(spark, data_dir)
-    ok = srch.validate_questions(asks).filter(F.col("status") == "ok").select("ask_id")
-    return asks, ans.contexts(ordered, ok)
+def build_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, texts, owners, hits = _shared_hits(spark, data_dir)
+    return srch.for_every_ask(owners, ans.shared_contexts(hits, texts, owners).select("ask_id", "context", "n_refs"))
 
 
-def build_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ctx = _contexts(spark, data_dir)
-    return ctx.select("ask_id", "context", "n_refs")
+def _prompts(spark: SparkSession, data_dir: str, instructions=DEFAULT_INSTRUCTIONS) -> DataFrame:
+    asks, texts, owners, hits = _shared_hits(spark, data_dir)
+    return ans.prompts(ans.shared_contexts(hits, texts, owners), asks, instructions, owners)
 
 
 def build_prompts(spark: SparkSession, data_dir: str, instructions=DEFAULT_INSTRUCTIONS) -> DataFrame:
-    asks, ctx = _contexts(spark, data_dir)
-    return ans.prompts(ctx, asks, instructions).select("ask_id", "prompt")
+    return _prompts(spark, data_dir, instructions).select("ask_id", "prompt")
 
 
 def generate_answers(spark: SparkSession, data_dir: str, no_match: str = NO_MATCH_TEXT, generator=None) -> DataFrame:
-    asks, ctx = _contexts(spark, data_dir)
     generator = generator or ans.FirstLineGenerator(no_match)
-    return generator.generate(ans.prompts(ctx, asks)).select("ask_id", "answer")
+    return generator.generate(_prompts(spark, data_dir)).select("ask_id", "answer")
 
 
 def answer_questions(spark: SparkSession, data_dir: str, generator=None, out_dir: str | None = None) -> DataFrame:
     """Answer every logged question; the answers are written to ``out_dir``/answers and read back."""
-    asks, vectors, texts = _inputs(spark, data_dir)
-    hits = srch.knn(asks, vectors, texts, "l2")
+    asks, texts, owners, hits = _shared_hits(spark, data_dir)
     out = os.path.join(out_dir or new_output_dir(spark, "answers"), "answers")
-    ans.answer(asks, hits, texts, generator).write.mode("overwrite").parquet(out)
+    ans.answer(asks, hits, texts, generator, owners=owners).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -104,8 +100,8 @@ def answer_one_question(spark: SparkSession, data_dir: str, ask_id: int | None =
 
 
 def table_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    asks, vectors, texts = _inputs(spark, data_dir)
-    return ans.table_hit_counts(srch.knn(asks, vectors, texts, "l2"), texts)
+    _, texts, owners, hits = _shared_hits(spark, data_dir)
+    return ans.table_hit_counts(hits, texts, owners)
 
 
 def ask_catalog(spark: SparkSession, data_dir: str, catalog: str = "bank", embedder=None, generator=None,
@@ -122,7 +118,7 @@ def ask_catalog(spark: SparkSession, data_dir: str, catalog: str = "bank", embed
                        catalog).write.parquet(os.path.join(out_dir, "errors"))
     rebuild_store(spark, data_dir, catalog, embedder, os.path.join(out_dir, "store"))
     store = Store.at(os.path.join(out_dir, "store"))
-    asks = materialize(embedder.embed(srch.distinct_asks(read_table(spark, data_dir, "asks")).drop("model", "embedding"), "question"))
-    hits = srch.knn(asks, store.vectors(spark), store.texts(spark), "l2", decimals=6)
-    ans.answer(asks, hits, store.texts(spark), generator).write.parquet(os.path.join(out_dir, "answers"))
+    asks = srch.embedded_once(srch.distinct_asks(read_table(spark, data_dir, "asks").drop("model", "embedding")), "question", embedder)
+    owners, hits = srch.shared_knn(asks, srch.Candidates(store.vectors(spark), store.texts(spark)), decimals=6)
+    ans.answer(asks, hits, store.texts(spark), generator, owners=owners).write.parquet(os.path.join(out_dir, "answers"))
     return spark.read.parquet(os.path.join(out_dir, "answers"))
