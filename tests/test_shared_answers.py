@@ -43,3 +43,10 @@ def test_tables_come_first_for_every_question(asks, store, shared):
     columns = ["ask_id", "position", "rank", "text_id", "obj_type"]
     got = srch.for_every_ask(shared[0], ans.tables_first(shared[1], store[1]).select(columns))
     assert rows(got) == rows(ans.tables_first(srch.knn(asks, *store), store[1]).select(columns))
+
+
+def test_contexts_are_built_once_for_shared_hits(asks, store, shared):
+    contexts = ans.shared_contexts(shared[1], store[1], shared[0])
+    assert contexts.count() == 6
+    own = ans.contexts(ans.tables_first(srch.knn(asks, *store), store[1]), shared[0].select("ask_id"))
+    assert rows(srch.for_every_ask(shared[0], contexts).select(own.columns)) == rows(own)
