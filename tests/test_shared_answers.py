@@ -50,3 +50,9 @@ def test_contexts_are_built_once_for_shared_hits(asks, store, shared):
     assert contexts.count() == 6
     own = ans.contexts(ans.tables_first(srch.knn(asks, *store), store[1]), shared[0].select("ask_id"))
     assert rows(srch.for_every_ask(shared[0], contexts).select(own.columns)) == rows(own)
+
+
+def test_prompts_hold_the_question_of_each_ask(asks, store, shared):
+    got = ans.prompts(ans.shared_contexts(shared[1], store[1], shared[0]), asks, owners=shared[0])
+    assert got.count() == 18
+    assert got.join(srch.distinct_asks(asks), "ask_id").where(~F.expr("startswith(prompt, concat('Sual: ', question, '\n'))")).isEmpty()
