@@ -56,3 +56,9 @@ def test_prompts_hold_the_question_of_each_ask(asks, store, shared):
     got = ans.prompts(ans.shared_contexts(shared[1], store[1], shared[0]), asks, owners=shared[0])
     assert got.count() == 18
     assert got.join(srch.distinct_asks(asks), "ask_id").where(~F.expr("startswith(prompt, concat('Sual: ', question, '\n'))")).isEmpty()
+
+
+def test_answers_are_those_of_a_search_of_their_own(asks, store, shared):
+    got = ans.answer(asks, shared[1], store[1], owners=shared[0])
+    assert rows(got) == rows(ans.answer(asks, srch.knn(asks, *store), store[1]))
+    assert got.count() == 20
