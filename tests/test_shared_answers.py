@@ -62,3 +62,10 @@ def test_answers_are_those_of_a_search_of_their_own(asks, store, shared):
     got = ans.answer(asks, shared[1], store[1], owners=shared[0])
     assert rows(got) == rows(ans.answer(asks, srch.knn(asks, *store), store[1]))
     assert got.count() == 20
+
+
+def test_hits_count_for_every_question(asks, store, shared):
+    hits = srch.knn(asks, *store).join(store[1], "text_id").where("table_name IS NOT NULL")
+    want = hits.groupBy("catalog", "namespace", "table_name").agg(
+        F.count_distinct("ask_id").alias("n_asks"), F.count("*").alias("n_hits"), F.count_if(F.col("obj_type") == "table").alias("n_table_hits"))
+    assert rows(ans.table_hit_counts(shared[1], store[1], shared[0])) == rows(want)
