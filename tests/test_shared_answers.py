@@ -69,3 +69,11 @@ def test_hits_count_for_every_question(asks, store, shared):
     want = hits.groupBy("catalog", "namespace", "table_name").agg(
         F.count_distinct("ask_id").alias("n_asks"), F.count("*").alias("n_hits"), F.count_if(F.col("obj_type") == "table").alias("n_table_hits"))
     assert rows(ans.table_hit_counts(shared[1], store[1], shared[0])) == rows(want)
+
+
+def test_missing_comments_count_every_question(spark, store, shared):
+    columns = spark.createDataFrame([(1, 1, "c", "n", "t0", "x0", None)],
+                                    "table_id bigint, ordinal int, catalog string, namespace string, table_name string, column_name string, suggestion string")
+    tables = columns.select("table_id", "catalog", "namespace", "table_name")
+    got = {r.ordinal: r.n_asks for r in ev.comment_backlog(columns, tables, shared[1], store[1], shared[0]).collect()}
+    assert got == {0: 12, 1: 0}
