@@ -77,3 +77,17 @@ def test_missing_comments_count_every_question(spark, store, shared):
     tables = columns.select("table_id", "catalog", "namespace", "table_name")
     got = {r.ordinal: r.n_asks for r in ev.comment_backlog(columns, tables, shared[1], store[1], shared[0]).collect()}
     assert got == {0: 12, 1: 0}
+
+
+def test_each_text_is_embedded_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counting(HashedTokenEmbedder):
+        def embed(self, df, text_col, out_col="embedding"):
+            seen.add(df.count())
+            return super().embed(df, text_col, out_col)
+
+    texts = spark.createDataFrame([(i, ("a b", "c", None)[i % 3]) for i in range(30)], "text_id bigint, description string")
+    got = srch.embedded_once(texts, "description", Counting())
+    assert rows(got) == rows(HashedTokenEmbedder().embed(texts, "description"))
+    assert seen.value == 3
