@@ -91,3 +91,14 @@ def test_each_text_is_embedded_once(spark):
     got = srch.embedded_once(texts, "description", Counting())
     assert rows(got) == rows(HashedTokenEmbedder().embed(texts, "description"))
     assert seen.value == 3
+
+
+def test_a_stream_prepares_the_store_once(spark, asks, store, tmp_path, monkeypatch):
+    for part in range(3):
+        asks.where(F.col("ask_id") % 3 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "asks"))
+    found, first = [], srch.Candidates.first
+    monkeypatch.setattr(srch.Candidates, "first", lambda self, n: found.append(first(self, 6)) or found[-1])
+    log = spark.readStream.schema(ASKS).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "asks"))
+    answer_stream(spark, log, *store, str(tmp_path / "out")).awaitTermination()
+    assert len(found) == 3 and all(x is found[0] for x in found)
+    assert spark.read.parquet(str(tmp_path / "out/answers")).count() == 20
