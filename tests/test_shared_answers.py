@@ -102,3 +102,11 @@ def test_a_stream_prepares_the_store_once(spark, asks, store, tmp_path, monkeypa
     answer_stream(spark, log, *store, str(tmp_path / "out")).awaitTermination()
     assert len(found) == 3 and all(x is found[0] for x in found)
     assert spark.read.parquet(str(tmp_path / "out/answers")).count() == 20
+
+
+def test_candidates_join_no_text_by_whole_vectors(store):
+    vectors, texts = store
+    owners, distinct = srch.by_digest(vectors)
+    assert "embedding" not in owners.columns and distinct.count() == 6
+    got = srch.search_candidates(vectors.union(vectors), texts.where("text_id > 2"), "cosine")
+    assert sorted((r.text_id, r.n, r.embedding) for r in got.collect()) == [(i, 2, [float(i % 6), 1.0]) for i in range(3, 12)]
